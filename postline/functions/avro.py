@@ -43,15 +43,17 @@ def zigzag(n: Column) -> Column:
 
 
 def varint(z: Column) -> Column:
-    """Little-endian base-128 encoding of a long read as 64 unsigned bits, as binary."""
-    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(_MAX_VARINT_BYTES)]
-    length = F.lit(1)
-    for i in range(1, _MAX_VARINT_BYTES):
-        length = length + F.when(groups[i] != 0, 1).otherwise(0)
+    """Little-endian base-128 encoding of a long read as 64 unsigned bits, as binary.
+
+    Byte i holds bits 7i..7i+6 and has its high bit set when higher bits remain; it is present
+    when i is 0 or any bit from 7i up is set.
+    """
+    rest = [F.shiftrightunsigned(z, 7 * i) for i in range(_MAX_VARINT_BYTES + 1)]
     parts = []
     for i in range(_MAX_VARINT_BYTES):
-        byte = groups[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(length > i + 1, 0x80).otherwise(0))
-        parts.append(F.when(length > i, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+        more = F.when(rest[i + 1] != 0, F.lit(0x80)).otherwise(F.lit(0))
+        byte = F.lpad(F.hex(rest[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(more)), 2, "0")
+        parts.append(byte if i == 0 else F.when(rest[i] != 0, byte).otherwise(F.lit("")))
     return F.unhex(F.concat(*parts))
 
 
