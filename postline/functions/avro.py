@@ -48,10 +48,12 @@ def varint(z: Column) -> Column:
     Byte i holds bits 7i..7i+6 and has its high bit set when higher bits remain; it is present
     when i is 0 or any bit from 7i up is set.
     """
-    rest = [F.shiftrightunsigned(z, 7 * i) for i in range(_MAX_VARINT_BYTES + 1)]
+    rest = [F.shiftrightunsigned(z, 7 * i) for i in range(_MAX_VARINT_BYTES)]
     parts = []
     for i in range(_MAX_VARINT_BYTES):
-        more = F.when(rest[i + 1] != 0, F.lit(0x80)).otherwise(F.lit(0))
+        # The tenth byte holds the last bit; no byte follows it (a shift by 70 would wrap to 6).
+        last = i == _MAX_VARINT_BYTES - 1
+        more = F.lit(0) if last else F.when(rest[i + 1] != 0, F.lit(0x80)).otherwise(F.lit(0))
         byte = F.lpad(F.hex(rest[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(more)), 2, "0")
         parts.append(byte if i == 0 else F.when(rest[i] != 0, byte).otherwise(F.lit("")))
     return F.unhex(F.concat(*parts))
