@@ -163,9 +163,18 @@ def decode_tweet_message(value: bytes | None, schema_id: int = SCHEMA_ID) -> tup
 @pandas_udf(DECODED_TWEET)
 def _decode_tweet_values(values: pd.Series) -> pd.DataFrame:
     rows = [decode_tweet_message(None if v is None else bytes(v)) for v in values]
-    frame = pd.DataFrame(rows, columns=["status", "id", "text", "language", "source", "datetime"])
-    frame["id"] = frame["id"].astype("Int64")
-    return frame
+    columns = list(zip(*rows)) if rows else [()] * 6
+    # Ids are built as nullable 64-bit integers directly; a float column would round large ids.
+    return pd.DataFrame(
+        {
+            "status": pd.Series(columns[0], dtype=object),
+            "id": pd.array(columns[1], dtype="Int64"),
+            "text": pd.Series(columns[2], dtype=object),
+            "language": pd.Series(columns[3], dtype=object),
+            "source": pd.Series(columns[4], dtype=object),
+            "datetime": pd.Series(columns[5], dtype=object),
+        }
+    )
 
 
 def decode_tweet_value(value: Column | str) -> Column:
