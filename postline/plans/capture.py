@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from postline.operators import capture as CP
 from postline.session import fresh_dir
 from postline.sources.tables import read_table
-from postline.sources.versioned import BatchAppendTable
+from postline.sources.versioned import BatchAppendTable, literal_row
 
 CAPTURE_LEDGER = StructType(
     [
@@ -51,7 +51,7 @@ class CaptureState:
             F.lit("committed").alias("status"),
             F.lit(None).cast("long").alias("lo"),
         )
-        self.ledger.write(rows, 0)
+        self.ledger.write(rows, 1)
 
     def latest(self, connector: str) -> dict | None:
         rows = self.ledger.read(CAPTURE_LEDGER).where(F.col("connector") == connector)
@@ -59,13 +59,10 @@ class CaptureState:
         return None if row is None else row.asDict()
 
     def record(self, connector: str, table: str, run: int, status: str, lo: int | None, last_id: int | None) -> None:
+        """Append one ledger entry; a run's planned and committed entries have partitions of their own."""
         now = dt.datetime.now(dt.timezone.utc)
-        row = [(connector, table, last_id, now, run, status, lo)]
-        df = self.spark.createDataFrame(row, CAPTURE_LEDGER)
-        # Planned and committed entries of one run share the run's partition.
-        existing = self.ledger.read(CAPTURE_LEDGER).where(F.col("run") == run)
-        kept = existing.where((F.col("connector") != connector) | (F.col("status") != status))
-        self.ledger.write(kept.unionByName(df).checkpoint(eager=True), run)
+        row = literal_row(self.spark, CAPTURE_LEDGER, (connector, table, last_id, now, run, status, lo))
+        self.ledger.write(row, 2 * run + (1 if status == "committed" else 0))
 
 
 def capture_increment(
@@ -125,7 +122,7 @@ def catch_up(
         F.lit("committed").alias("status"),
         F.lit(None).cast("long").alias("lo"),
     )
-    state.ledger.write(points, first_run)
+    state.ledger.write(points, 2 * first_run + 1)
     return rounds
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postline.schemas import COUNTS, TWEETS, WORD_COUNT
+from postline.sources.versioned import empty_frame
 
 # The tables the jobs write to, with their declared columns.
 SINK_TABLES: dict[str, StructType] = {"tweets": TWEETS, "counts": COUNTS, "word_count": WORD_COUNT}
@@ -16,7 +17,7 @@ def create_sink_tables(spark: SparkSession, warehouse: str, tables: dict[str, St
     """Create each table under `warehouse` as an empty Parquet table when its folder is absent;
     an existing table is not touched (save mode 'ignore')."""
     for name, schema in tables.items():
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{warehouse}/{name}")
+        empty_frame(spark, schema).write.mode("ignore").parquet(f"{warehouse}/{name}")
 
 
 def describe_tables(spark: SparkSession, warehouse: str, tables: dict[str, StructType] = SINK_TABLES) -> DataFrame:

@@ -17,6 +17,18 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "version"
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with `schema` and no rows, planned entirely in the JVM."""
+    return spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def literal_row(spark: SparkSession, schema: StructType, values: tuple) -> DataFrame:
+    """A one-row DataFrame with `schema`, planned entirely in the JVM."""
+    return spark.range(1, numPartitions=1).select(
+        *[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(schema.fields, values)]
+    )
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -41,7 +53,7 @@ class VersionedTable:
         """Rows of the highest version (below `before` when given); empty when there is none."""
         version = self.latest_version(before)
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_frame(self.spark, self.schema)
         df = self._all()
         return df.where(F.col(VERSION) == version).select(*[F.col(f.name) for f in self.schema.fields])
 
@@ -95,7 +107,7 @@ class BatchAppendTable:
         except AnalysisException:
             if schema is None:
                 raise
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def batches(self) -> list[int]:
         try:
