@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from postline.functions.text import UNKNOWN, WORD_PATTERN, word_count
 
 FEATURE_BITS = 18
+TOKENS = "concat(_words, _trigrams)"
 SMOOTHING = 0.1
 # White space runs, the separators between words (the word pattern with its class negated back).
 SEPARATOR_PATTERN = "[" + WORD_PATTERN[2:]
@@ -37,7 +38,7 @@ def _featurizer() -> Pipeline:
         )
     )
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_trigrams")
-    merged = SQLTransformer(statement="SELECT *, concat(_words, _trigrams) AS _tokens FROM __THIS__")
+    merged = SQLTransformer(statement=f"SELECT *, {TOKENS} AS _tokens FROM __THIS__")
     hashed = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << FEATURE_BITS)
     return Pipeline(stages=[tokens, trigrams, merged, hashed])
 

@@ -37,7 +37,7 @@ def create_sink_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_guess(spark: SparkSession, folder: str) -> DataFrame:
     """Language guesses for posts stored without a language; logs the held-out accuracy."""
-    guesses, accuracy = _language_guess(read_table(spark, folder, "tweets"))
+    guesses, accuracy = _language_guess(read_table(spark, folder, "tweets", per_row_work=True))
     log.info("language guess held-out accuracy: %.4f", accuracy)
     return guesses
 

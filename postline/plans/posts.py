@@ -13,8 +13,8 @@ from postline.plans.sql import norm, parsed, words
 from postline.sources.tables import read_table
 
 
-def _tweets(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweets")
+def _tweets(spark: SparkSession, folder: str, per_row_work: bool = False) -> DataFrame:
+    return read_table(spark, folder, "tweets", per_row_work)
 
 
 def tweet_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ NORMALIZE_TWEET_FIELDS_SQL = f"SELECT id, {norm('language')} AS language, {norm(
 
 def tweet_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """White-space separated words of every post."""
-    return P.tweet_word_counts(_tweets(spark, folder))
+    return P.tweet_word_counts(_tweets(spark, folder, per_row_work=True))
 
 
 TWEET_WORD_COUNTS_SQL = f"SELECT id, {words('text')} AS words FROM tweets"
@@ -109,7 +109,7 @@ SELECT * FROM r WHERE rank <= 3
 
 def words_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and word totals per posting client."""
-    return P.words_by_source(_tweets(spark, folder))
+    return P.words_by_source(_tweets(spark, folder, per_row_work=True))
 
 
 WORDS_BY_SOURCE_SQL = f"""
@@ -121,7 +121,7 @@ FROM tweets GROUP BY 1
 
 def average_words_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """True mean words per post for each language."""
-    return P.average_words_by_language(_tweets(spark, folder))
+    return P.average_words_by_language(_tweets(spark, folder, per_row_work=True))
 
 
 AVERAGE_WORDS_BY_LANGUAGE_SQL = f"""
@@ -131,7 +131,7 @@ SELECT {norm('language')} AS language, count(*) AS tweets, avg({words('text')})
 
 def empty_tweets_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Posts without any word per posting client."""
-    return P.empty_tweets_by_source(_tweets(spark, folder))
+    return P.empty_tweets_by_source(_tweets(spark, folder, per_row_work=True))
 
 
 EMPTY_TWEETS_BY_SOURCE_SQL = f"""
@@ -154,7 +154,7 @@ FROM tweets GROUP BY 1
 
 def word_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per language and doubling-scale word-count bucket."""
-    return P.word_count_histogram(_tweets(spark, folder))
+    return P.word_count_histogram(_tweets(spark, folder, per_row_work=True))
 
 
 WORD_COUNT_HISTOGRAM_SQL = f"""
@@ -167,7 +167,7 @@ FROM w GROUP BY 1, 2
 
 def longest_tweets(spark: SparkSession, folder: str) -> DataFrame:
     """The ten posts with the most words."""
-    return P.longest_tweets(_tweets(spark, folder))
+    return P.longest_tweets(_tweets(spark, folder, per_row_work=True))
 
 
 LONGEST_TWEETS_SQL = f"""
@@ -190,7 +190,7 @@ FROM tweets WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2
 
 def parse_tweet_times(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed time of every post."""
-    return T.parse_tweet_times(_tweets(spark, folder))
+    return T.parse_tweet_times(_tweets(spark, folder, per_row_work=True))
 
 
 PARSE_TWEET_TIMES_SQL = f"SELECT id, {parsed('datetime')} AS time FROM tweets"
@@ -198,7 +198,7 @@ PARSE_TWEET_TIMES_SQL = f"SELECT id, {parsed('datetime')} AS time FROM tweets"
 
 def render_tweet_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every post time as canonical UTC text."""
-    return T.render_tweet_times(_tweets(spark, folder))
+    return T.render_tweet_times(_tweets(spark, folder, per_row_work=True))
 
 
 RENDER_TWEET_TIMES_SQL = f"""
@@ -213,7 +213,7 @@ FROM p
 
 def daily_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per UTC day and language."""
-    return T.daily_language_counts(_tweets(spark, folder))
+    return T.daily_language_counts(_tweets(spark, folder, per_row_work=True))
 
 
 DAILY_LANGUAGE_COUNTS_SQL = f"""
@@ -224,7 +224,7 @@ SELECT day, language, count(*) AS tweets FROM p WHERE day IS NOT NULL GROUP BY 1
 
 def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Posts, words and distinct languages per UTC hour."""
-    return T.hourly_tweet_volume(_tweets(spark, folder))
+    return T.hourly_tweet_volume(_tweets(spark, folder, per_row_work=True))
 
 
 HOURLY_TWEET_VOLUME_SQL = f"""
@@ -236,7 +236,7 @@ FROM p WHERE hour IS NOT NULL GROUP BY 1
 
 def language_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First and last post time and volume per language."""
-    return T.language_first_last_seen(_tweets(spark, folder))
+    return T.language_first_last_seen(_tweets(spark, folder, per_row_work=True))
 
 
 LANGUAGE_FIRST_LAST_SEEN_SQL = f"""
@@ -248,7 +248,7 @@ FROM tweets GROUP BY 1
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Posts committed late: earlier time than some post with a lower id."""
-    return T.late_rows(_tweets(spark, folder))
+    return T.late_rows(_tweets(spark, folder, per_row_work=True))
 
 
 LATE_ROWS_SQL = f"""
@@ -271,7 +271,7 @@ def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_word_quantiles_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of words per post for each language."""
-    return S.approx_word_quantiles_by_language(_tweets(spark, folder))
+    return S.approx_word_quantiles_by_language(_tweets(spark, folder, per_row_work=True))
 
 
 def approx_top_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,9 +281,9 @@ def approx_top_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's word count and time wrapped in the JSON envelope, keyed by language."""
-    return _word_count_envelopes(_tweets(spark, folder))
+    return _word_count_envelopes(_tweets(spark, folder, per_row_work=True))
 
 
 def tweets_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Every post encoded as the Avro message capture publishes."""
-    return _tweets_to_avro(_tweets(spark, folder))
+    return _tweets_to_avro(_tweets(spark, folder, per_row_work=True))

@@ -15,11 +15,11 @@ from postline.sources.tables import read_table
 
 
 def _decoded_posts_log(spark: SparkSession, folder: str) -> DataFrame:
-    return TL.decode_tweet_log(read_table(spark, folder, "tweet_log"))
+    return TL.decode_tweet_log(read_table(spark, folder, "tweet_log", per_row_work=True))
 
 
 def _word_count_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "word_count_log")
+    return read_table(spark, folder, "word_count_log", per_row_work=True)
 
 
 def tweet_log_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,39 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` under `folder` (column pruning and filters reach the Parquet scan)."""
-    return spark.read.parquet(table_path(folder, name))
+# A table scanned as fewer splits than the cluster has cores is spread over all cores once it is at
+# least this large, so per-row work (regular expressions, decoding) runs in parallel.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def read_table(spark: SparkSession, folder: str, name: str, per_row_work: bool = False) -> DataFrame:
+    """The table `name` under `folder` (column pruning and filters reach the Parquet scan).
+
+    Large tables are read as many splits and used as they are. With `per_row_work` (the job runs
+    regular expressions, decoders or parsers on every row), a table stored as a few large row
+    groups, which a few tasks would scan, is redistributed round-robin over the session's cores
+    right after the scan.
+    """
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    if not per_row_work:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    size = _local_size(path)
+    if size is None or size < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
+def _local_size(path: str) -> int | None:
+    local = path[len("file:") :] if path.startswith("file:") else path
+    if "://" in path or not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        return os.path.getsize(local)
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(local) for f in files)
 
 
 def _is_local_file(path: str) -> bool:
@@ -31,12 +61,23 @@ def read_table_stream(
     name: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    per_row_work: bool = False,
 ) -> DataFrame:
     """The table `name` as a stream of its files, oldest first.
 
     A folder table streams each new file as it lands; a single-file table streams as one file,
-    picked out of its folder by name.
+    picked out of its folder by name. `per_row_work` as for `read_table`.
     """
+    stream = _table_stream(spark, folder, name, schema, max_files_per_trigger)
+    size = _local_size(table_path(folder, name)) if per_row_work else None
+    if size is not None and size >= SPREAD_MIN_BYTES:
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
+def _table_stream(
+    spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None
+) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,8 +90,8 @@ def read_table_stream(
 def read_folder_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files landing in `path` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files landing anywhere under `path` as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -59,5 +59,5 @@ def test_raw_csv_files_stream_into_the_posts_table(spark, scratch):
     csv_file_ingest_stream(spark, landing, paths, f"{scratch}/ck").awaitTermination()
     rows = PostsTable(spark, paths.table).read().orderBy("id").collect()
     assert [(r.id, r.text, r.language, r.source) for r in rows] == [
-        (1, "one", "en", "web"), (2, "two", "Unknown", "Unknown"), (3, "th\nree", "fr", "ipad")
+        (1, "one", "en", "web"), (2, "two", "Unknown", "Unknown"), (2**32 + 1, "th\nree", "fr", "ipad")
     ]

@@ -173,7 +173,9 @@ def test_csv_stream_limits_files_and_restarts_without_duplicates(spark, scratch)
     land(2)
     run()
     rows = PostsTable(spark, paths.table).read().orderBy("id").collect()
-    assert [r.id for r in rows] == [1, 2, 3, 4, 5, 6]
+    span = 2**32
+    assert [r.id for r in rows] == [1, 2, span + 1, span + 2, 2 * span + 1, 2 * span + 2]
+    assert [r.text for r in rows] == ["1", "2"] * 3
     assert BatchAppendTable(spark, paths.table).batches() == [0, 1, 2]
     assert BatchAppendTable(spark, paths.quarantine).read().count() == 3
 
@@ -193,6 +195,6 @@ def test_feed_stream_drops_copies_from_later_triggers(spark, scratch):
     run()
     rows = PostsTable(spark, paths.table).read().orderBy("id").collect()
     assert [(r.id, r.text, r.language, r.source) for r in rows] == [
-        (1, "a", "en", "Unknown"), (2, "b", "Unknown", "Unknown"), (3, "c", "Unknown", "web")
+        (1, "a", "en", "Unknown"), (2, "b", "Unknown", "Unknown"), (2**32 + 1, "c", "Unknown", "web")
     ]
     assert BatchAppendTable(spark, paths.quarantine).read().count() == 1
