@@ -133,25 +133,29 @@ def tweet_total_stream(
 def hourly_language_counts_stream(
     spark: SparkSession, records: DataFrame, counts_path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Distinct posts per (hour of post time, language), late records included; each trigger
-    upserts the changed (hour, language) counts."""
+    """Distinct posts per (hour of post time, language), late records included.
+
+    The table grows with time, so each trigger appends only the (hour, language) counts it changed,
+    as its own batch; counts only grow, and `read_hourly_counts` takes the greatest per key.
+    """
     decoded = decode_tweet_log(records).where(F.col("status").isNull())
     posts = decoded.select("id", "language", "datetime").dropDuplicates(["id"])
     hourly = posts.select(utc_hour(parse_time("datetime")).alias("hour"), "language").where(
         F.col("hour").isNotNull() & F.col("language").isNotNull()
     )
     counts = hourly.groupBy("hour", "language").count()
-    table = VersionedTable(spark, counts_path, HOURLY)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        merged = table.read(before=epoch).unionByName(batch.select("hour", "language", "count"))
-        table.write(merged.groupBy("hour", "language").agg(F.max("count").alias("count")), epoch)
-
+    table = BatchAppendTable(spark, counts_path)
     q = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(each_batch(upsert))
+        .foreachBatch(lambda batch, epoch: table.write(batch.select("hour", "language", "count"), epoch))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(**trigger)
         .start()
     )
     return [q]
+
+
+def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Current (hour, language, count) rows of a table kept by `hourly_language_counts_stream`."""
+    updates = BatchAppendTable(spark, counts_path).read(HOURLY)
+    return updates.groupBy("hour", "language").agg(F.max("count").alias("count"))
