@@ -28,10 +28,28 @@ def fill_empty(col: Column | str, default: str = UNKNOWN) -> Column:
     return normalize_field(col, default)
 
 
+# The same white space as single characters, in code-point order.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
+
+def spaced(text: Column | str) -> Column:
+    """The text with every white-space character replaced by a plain space (a character map, no
+    regular expression), so that words are the maximal runs of non-space characters."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.translate(c, WHITE_SPACE, " " * len(WHITE_SPACE))
+
+
 def word_count(text: Column | str) -> Column:
     """Number of white-space separated words; 0 for empty or blank text, null for null text."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_count(c, F.lit(WORD_PATTERN)).cast("long")
+    return F.regexp_count(spaced(text), F.lit("[^ ]+")).cast("long")
+
+
+def words(text: Column | str) -> Column:
+    """The white-space separated words of a text, in order (null for null text)."""
+    return F.filter(F.split(spaced(text), " "), lambda w: w != "")
 
 
 def word_bucket(words: Column | str) -> Column:

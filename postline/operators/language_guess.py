@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer, StringIndexerModel
@@ -16,13 +17,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postline.functions.text import UNKNOWN, WORD_PATTERN, word_count
+from postline.functions.text import UNKNOWN, WHITE_SPACE, word_count
 
-FEATURE_BITS = 18
+FEATURE_BITS = 16
 TOKENS = "concat(_words, _trigrams)"
 SMOOTHING = 0.1
-# White space runs, the separators between words (the word pattern with its class negated back).
-SEPARATOR_PATTERN = "[" + WORD_PATTERN[2:]
+
+
+def _sql_text(chars: str) -> str:
+    # A SQL string literal body holding exactly these characters.
+    return "".join(f"\\u{ord(c):04x}" for c in chars)
 
 
 def is_unknown_language(language: str = "language") -> Column:
@@ -31,9 +35,10 @@ def is_unknown_language(language: str = "language") -> Column:
 
 
 def _featurizer() -> Pipeline:
+    spaces = " " * len(WHITE_SPACE)
     tokens = SQLTransformer(
         statement=(
-            "SELECT *, filter(split(text, '" + SEPARATOR_PATTERN.replace("\\", "\\\\") + "'), w -> w != '') AS _words, "
+            f"SELECT *, filter(split(translate(text, '{_sql_text(WHITE_SPACE)}', '{spaces}'), ' '), w -> w != '') AS _words, "
             "split(text, '') AS _chars FROM __THIS__"
         )
     )
@@ -52,7 +57,10 @@ class LanguageGuess:
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Posts with `guess` (a label seen in training) and `confidence` (its probability)."""
-        scored = self.model.transform(self.features.transform(posts))
+        return self.predict(self.features.transform(posts))
+
+    def predict(self, featurized: DataFrame) -> DataFrame:
+        scored = self.model.transform(featurized)
         named = IndexToString(inputCol="prediction", outputCol="guess", labels=self.labels.labels).transform(scored)
         return named.withColumn("confidence", F.array_max(vector_to_array("probability")).cast("double"))
 
@@ -67,21 +75,26 @@ def known_posts(tweets: DataFrame) -> DataFrame:
 
 def train_language_guess(tweets: DataFrame, holdout_modulus: int = 10) -> LanguageGuess:
     """Fit on known posts whose id is not a multiple of `holdout_modulus`; measure accuracy on the
-    held-out rest."""
+    held-out rest. The known posts are featurized once and kept (memory, then disk) while the
+    label index, the model and the held-out score are computed from them."""
+    features = _featurizer().fit(tweets.limit(0))
     known = known_posts(tweets).select("id", "text", "language")
     held = F.pmod(F.col("id"), F.lit(holdout_modulus)) == 0
-    train = known.where(~held)
-    features = _featurizer().fit(train)
-    labels = StringIndexer(inputCol="language", outputCol="_label").fit(train)
-    prepared = labels.transform(features.transform(train))
-    model = NaiveBayes(
-        featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=SMOOTHING
-    ).fit(prepared)
-    partial = LanguageGuess(features, labels, model, 0.0)
-    scored = partial.score(known.where(held))
-    row = scored.agg(F.avg((F.col("guess") == F.col("language")).cast("double")).alias("acc")).first()
-    partial.holdout_accuracy = float(row["acc"] or 0.0)
-    return partial
+    featurized = features.transform(known.withColumn("_held", held)).select("id", "language", "_held", "_features")
+    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = featurized.where(~F.col("_held"))
+        labels = StringIndexer(inputCol="language", outputCol="_label").fit(train)
+        model = NaiveBayes(
+            featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=SMOOTHING
+        ).fit(labels.transform(train))
+        fitted = LanguageGuess(features, labels, model, 0.0)
+        scored = fitted.predict(featurized.where(F.col("_held")))
+        row = scored.agg(F.avg((F.col("guess") == F.col("language")).cast("double")).alias("acc")).first()
+        fitted.holdout_accuracy = float(row["acc"] or 0.0)
+    finally:
+        featurized.unpersist()
+    return fitted
 
 
 def language_guess(tweets: DataFrame) -> tuple[DataFrame, float]:
