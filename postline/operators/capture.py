@@ -52,10 +52,10 @@ def capture_records(rows: DataFrame, topic: str) -> DataFrame:
     return rows.select("id", "text", "language", "source", "datetime", F.lit(topic).alias("topic"), tweet_avro_value().alias("value"))
 
 
-def catch_up_rounds(rows: DataFrame, round_size: int = ROUND_SIZE, buckets: int = 64) -> DataFrame:
+def catch_up_rounds(rows: DataFrame, round_size: int = ROUND_SIZE) -> DataFrame:
     """Assign each row above the capture point to the bounded round that publishes it: round r
     takes the next `round_size` smallest ids, so round = 1 + floor(rank / round_size)."""
-    bucket = range_bucket(rows, "id", buckets)
+    bucket = range_bucket(rows, "id")
     ranked = rank_within(rows.select("id"), [], ["id"], bucket, out="_rank")
     return ranked.select("id", (F.floor((F.col("_rank") - 1) / round_size) + 1).cast("long").alias("round"))
 

@@ -28,14 +28,14 @@ def language_counts(posts: DataFrame, threshold: int = LEADERBOARD_THRESHOLD) ->
     return counted.where(F.col("count") > threshold)
 
 
-def count_changelog(posts: DataFrame, threshold: int = LEADERBOARD_THRESHOLD, buckets: int = 64) -> DataFrame:
+def count_changelog(posts: DataFrame, threshold: int = LEADERBOARD_THRESHOLD) -> DataFrame:
     """Per distinct post (id, language): the count its language reaches with it, in id order, or
     null (a tombstone) while that count is not above `threshold`.
 
     Numbering within a language runs per id range and adds the sizes of earlier ranges, so a
     language with a large share of posts is spread over many tasks.
     """
-    bucket = range_bucket(posts, "id", buckets)
+    bucket = range_bucket(posts, "id")
     ranked = rank_within(posts, ["language"], ["id"], bucket, out="_n")
     return ranked.select(
         "id", "language", F.when(F.col("_n") > threshold, F.col("_n")).cast("long").alias("count")

@@ -13,26 +13,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000
-
-
-def range_bucket(df: DataFrame, key: str | Column, buckets: int) -> Column:
-    """Column numbering the quantile range (0 .. buckets-1) each row's numeric `key` lies in.
-
-    The bucket bounds come from one approximate-percentile aggregate (a mergeable sketch, so the
-    job pre-aggregates on every executor); only the `buckets - 1` bounds reach the Spark driver.
-    Equal keys always share a bucket, and the bucket grows with the key.
+# Quantile ranges of the key; each is cut further into equal-width slices as the data grows.
+COARSE_RANGES = 64
+# Rows a bucket should hold, so one (group, bucket) window fits one task comfortably.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def range_bucket(
+    df: DataFrame, key: str | Column, coarse: int = COARSE_RANGES, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> Column:
+    """Column numbering the key range each row's numeric `key` lies in; it never decreases as the
+    key grows and equal keys share a bucket.
+
+    One aggregate (row count, min, max and a mergeable percentile sketch, pre-aggregated on every
+    executor) yields `coarse - 1` quantile bounds; only those reach the Spark driver. A row finds
+    its quantile range through a balanced CASE tree (log2(coarse) comparisons), and each range is
+    cut into as many equal-width slices as needed for about `rows_per_bucket` rows per bucket.
     """
     k = F.col(key) if isinstance(key, str) else key
-    if buckets <= 1:
+    probs = [i / coarse for i in range(1, coarse)]
+    stats = df.agg(
+        F.count(k).alias("n"),
+        F.min(k).alias("lo"),
+        F.max(k).alias("hi"),
+        F.percentile_approx(k, probs, QUANTILE_ACCURACY).alias("q"),
+    ).first()
+    if not stats["n"]:
         return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(k, probs, QUANTILE_ACCURACY).alias("b")).first()
-    bounds = sorted({b for b in (row["b"] or []) if b is not None})
-    return _search_tree(k, bounds, 0)
+    inner = sorted({b for b in (stats["q"] or []) if b is not None and stats["lo"] < b <= stats["hi"]})
+    edges = [stats["lo"], *inner, stats["hi"]]
+    slices = max(1, -(-stats["n"] // (len(edges) - 1) // rows_per_bucket))
+    ranges = _search_tree(k, inner, 0)
+    if slices == 1:
+        return ranges
+    lows = F.array(*[F.lit(float(e)) for e in edges[:-1]])
+    highs = F.array(*[F.lit(float(e)) for e in edges[1:]])
+    lo = F.element_at(lows, ranges + 1)
+    width = F.element_at(highs, ranges + 1) - lo
+    fraction = F.when(width > 0, (k.cast("double") - lo) / width).otherwise(F.lit(0.0))
+    within = F.least(F.greatest(F.floor(fraction * slices), F.lit(0)), F.lit(slices - 1))
+    return ranges * slices + within
 
 
 def _search_tree(k: Column, bounds: list, offset: int) -> Column:
-    # A balanced CASE tree: log2(buckets) comparisons per row, all in generated code.
+    # A balanced CASE tree: log2(len(bounds)) comparisons per row, all in generated code.
     if not bounds:
         return F.lit(offset)
     mid = len(bounds) // 2

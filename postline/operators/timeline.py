@@ -53,7 +53,7 @@ def language_first_last_seen(tweets: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(tweets: DataFrame, buckets: int = 64) -> DataFrame:
+def late_rows(tweets: DataFrame) -> DataFrame:
     """Posts whose time is earlier than the latest time among posts with smaller ids.
 
     The running maximum over the id order is computed per id range and combined with the maxima
@@ -62,7 +62,7 @@ def late_rows(tweets: DataFrame, buckets: int = 64) -> DataFrame:
     """
     timed = tweets.select("id", parse_time("datetime").alias("time")).where(F.col("time").isNotNull())
     timed = timed.withColumn("_us", F.unix_micros("time"))
-    bucket = range_bucket(timed, "id", buckets)
+    bucket = range_bucket(timed, "id")
     marked = running_max_before(timed, [], ["id"], "_us", bucket, out="_before_us")
     late = marked.where(F.col("_us") < F.col("_before_us"))
     return late.select("id", "time", (F.col("_before_us") - F.col("_us")).alias("behind_us"))

@@ -102,12 +102,12 @@ def word_count_sink(state: DataFrame, log: DataFrame) -> DataFrame:
     return upsert_latest(as_sink_table(state), updates, ["language"], ["words", "created_at"], POSITION_COLS)
 
 
-def late_word_count_records(log: DataFrame, buckets: int = 64) -> DataFrame:
+def late_word_count_records(log: DataFrame) -> DataFrame:
     """Valid records whose created_at is earlier than the latest created_at among the earlier
     records of the same key (records ordered by timestamp, partition, offset); behind_us is the
     gap in microseconds. Records without a valid time neither qualify nor count."""
     # Bucket bounds come from the record times alone, so finding them parses no JSON.
-    bucket = range_bucket(log, F.unix_micros("timestamp"), buckets)
+    bucket = range_bucket(log, F.unix_micros("timestamp"))
     valid = valid_word_counts(word_count_log_records(log))
     timed = valid.withColumn("_us", F.unix_micros(parse_time("created_at"))).where(F.col("_us").isNotNull())
     timed = timed.withColumn("_ts", F.unix_micros("timestamp"))

@@ -89,7 +89,7 @@ def count_changelog_stream(
 
     def emit(batch: DataFrame, epoch: int) -> None:
         before = counts.read(before=epoch).withColumnRenamed("count", "_before")
-        bucket = range_bucket(batch, "id", 16)
+        bucket = range_bucket(batch, "id")
         ranked = rank_within(batch, ["language"], ["id"], bucket, out="_n")
         numbered = ranked.join(before, "language", "left").withColumn(
             "_n", F.col("_n") + F.coalesce(F.col("_before"), F.lit(0))

@@ -27,7 +27,7 @@ def _skewed(spark, n=3000, seed=7):
 
 def test_rank_within_matches_brute_force(spark):
     df, rows = _skewed(spark)
-    ranked = rank_within(df, ["g"], ["id"], range_bucket(df, "id", 16), out="r").collect()
+    ranked = rank_within(df, ["g"], ["id"], range_bucket(df, "id", 8, 100), out="r").collect()
     want = {}
     for g in {r[1] for r in rows}:
         for n, i in enumerate(sorted(r[0] for r in rows if r[1] == g), start=1):
@@ -37,7 +37,7 @@ def test_rank_within_matches_brute_force(spark):
 
 def test_running_max_before_matches_brute_force(spark):
     df, rows = _skewed(spark)
-    got = {r.id: r.m for r in running_max_before(df, ["g"], ["id"], "v", range_bucket(df, "id", 16), out="m").collect()}
+    got = {r.id: r.m for r in running_max_before(df, ["g"], ["id"], "v", range_bucket(df, "id", 8, 100), out="m").collect()}
     want = {}
     for g in {r[1] for r in rows}:
         best = None
@@ -50,9 +50,14 @@ def test_running_max_before_matches_brute_force(spark):
 
 def test_range_bucket_is_monotone(spark):
     df, _ = _skewed(spark)
-    rows = df.select("id", range_bucket(df, "id", 10).alias("b")).orderBy("id").collect()
+    rows = df.select("id", range_bucket(df, "id", 4, 50).alias("b")).orderBy("id").collect()
     buckets = [r.b for r in rows]
-    assert buckets == sorted(buckets) and buckets[0] == 0 and buckets[-1] <= 9
+    assert buckets == sorted(buckets) and buckets[0] == 0
+    sizes = {}
+    for b in buckets:
+        sizes[b] = sizes.get(b, 0) + 1
+    # 3000 rows in 4 quantile ranges of 15 slices: every bucket stays near 50 rows.
+    assert len(sizes) > 30 and max(sizes.values()) <= 150
 
 
 def test_top_sources_plan_limits_each_group_before_the_shuffle(spark, data_dir):
