@@ -8,12 +8,14 @@ set: every record counts whenever it arrives, so late records are never dropped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from postline.functions.times import parse_time, utc_hour
+from postline.operators.changelog import count_topic_records
 from postline.operators.posts import LEADERBOARD_THRESHOLD
 from postline.operators.ranking import range_bucket, rank_within
 from postline.operators.topic_log import decode_tweet_log
@@ -75,17 +77,20 @@ def count_changelog_stream(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     threshold: int = LEADERBOARD_THRESHOLD,
+    topic_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Per new distinct post, its language's new count (or a tombstone up to `threshold`).
 
     Each trigger numbers its new posts within their language in id order (spread over id ranges),
     adds the counts reached in earlier triggers, appends the changelog rows as its own batch and
-    stores the new counts as a new version; a replayed trigger rewrites the same rows.
+    stores the new counts as a new version; a replayed trigger rewrites the same rows. With
+    `topic_path`, the changelog is also published there as keyed Avro count messages.
     """
     good, bad = _split(records)
     posts = good.select("id", "language").dropDuplicates(["id"])
     counts = VersionedTable(spark, counts_path, COUNTS)
     out = BatchAppendTable(spark, changelog_path)
+    topic = BatchAppendTable(spark, topic_path) if topic_path else None
 
     def emit(batch: DataFrame, epoch: int) -> None:
         before = counts.read(before=epoch).withColumnRenamed("count", "_before")
@@ -94,10 +99,13 @@ def count_changelog_stream(
         numbered = ranked.join(before, "language", "left").withColumn(
             "_n", F.col("_n") + F.coalesce(F.col("_before"), F.lit(0))
         )
-        out.write(
-            numbered.select("id", "language", F.when(F.col("_n") > threshold, F.col("_n")).cast("long").alias("count")),
-            epoch,
-        )
+        changelog = numbered.select(
+            "id", "language", F.when(F.col("_n") > threshold, F.col("_n")).cast("long").alias("count")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        out.write(changelog, epoch)
+        if topic is not None:
+            topic.write(count_topic_records(changelog).withColumn("topic", F.lit("counts")), epoch)
+        changelog.unpersist()
         added = batch.groupBy("language").agg(F.count(F.lit(1)).alias("_added"))
         merged = before.join(added, "language", "full").select(
             "language", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count")
