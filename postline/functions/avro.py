@@ -180,3 +180,32 @@ def _decode_tweet_values(values: pd.Series) -> pd.DataFrame:
 def decode_tweet_value(value: Column | str) -> Column:
     """Struct (status, id, text, language, source, datetime) decoded from a framed message value."""
     return _decode_tweet_values(_col(value))
+
+
+def decode_count_message(value: bytes | None, schema_id: int = SCHEMA_ID) -> tuple:
+    """Decode one framed count message to (status, count); a tombstone (null value) is
+    (None, None)."""
+    if value is None:
+        return (None, None)
+    if len(value) < 5 or value[0] != 0 or int.from_bytes(value[1:5], "big") != schema_id:
+        return ("bad_frame", None)
+    try:
+        count, pos = _read_long(value, 5)
+    except _BadBody:
+        return ("bad_body", None)
+    return (None, count) if pos == len(value) else ("bad_body", None)
+
+
+DECODED_COUNT = StructType([StructField("status", StringType()), StructField("count", LongType())])
+
+
+@pandas_udf(DECODED_COUNT)
+def _decode_count_values(values: pd.Series) -> pd.DataFrame:
+    rows = [decode_count_message(None if v is None else bytes(v)) for v in values]
+    columns = list(zip(*rows)) if rows else [(), ()]
+    return pd.DataFrame({"status": pd.Series(columns[0], dtype=object), "count": pd.array(columns[1], dtype="Int64")})
+
+
+def decode_count_value(value: Column | str) -> Column:
+    """Struct (status, count) decoded from a framed count message value (count null for a tombstone)."""
+    return _decode_count_values(_col(value))

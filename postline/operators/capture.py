@@ -63,3 +63,13 @@ def catch_up_rounds(rows: DataFrame, round_size: int = ROUND_SIZE) -> DataFrame:
 def round_points(rounds: DataFrame) -> DataFrame:
     """The capture point each round leaves behind: its largest id."""
     return rounds.groupBy("round").agg(F.max("id").alias("last_id"))
+
+
+def route_tables(tables: dict[str, DataFrame], prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Records of several captured tables, each routed to topic prefix + table name; the tables
+    share the posts-table columns."""
+    routed = [capture_records(df, topic_name(name, prefix)) for name, df in sorted(tables.items())]
+    out = routed[0]
+    for more in routed[1:]:
+        out = out.unionByName(more)
+    return out

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.functions.avro import decode_tweet_value
+from postline.functions.avro import decode_count_value, decode_tweet_value
 from postline.functions.times import parse_time, utc_day
 
 TWEET_FIELDS = ["text", "language", "source", "datetime"]
@@ -105,8 +105,24 @@ def capture_delay_by_day(decoded: DataFrame) -> DataFrame:
     )
 
 
-def topic_inspect(decoded_tweet_log: DataFrame, word_count_log: DataFrame) -> DataFrame:
-    """Key and readable value of every record of the posts topic and the word-count topic."""
+def inspect_counts_topic(counts_log: DataFrame) -> DataFrame:
+    """Key and readable value of every record of the counts topic: the count as JSON
+    ({"count": n}), null for a tombstone or an undecodable value."""
+    decoded = counts_log.select(
+        "topic", "partition", "offset", "key", decode_count_value("value").alias("_c")
+    )
+    return decoded.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("key").cast("string").alias("key"),
+        F.when(F.col("_c.count").isNotNull(), F.to_json(F.struct(F.col("_c.count").alias("count")))).alias("value_text"),
+    )
+
+
+def topic_inspect(decoded_tweet_log: DataFrame, word_count_log: DataFrame, counts_log: DataFrame | None = None) -> DataFrame:
+    """Key and readable value of every record of the posts topic and the word-count topic, and of
+    the counts topic when given."""
     record = F.struct("id", *TWEET_FIELDS)
     posts = decoded_tweet_log.select(
         "topic",
@@ -122,4 +138,5 @@ def topic_inspect(decoded_tweet_log: DataFrame, word_count_log: DataFrame) -> Da
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value_text"),
     )
-    return posts.unionByName(words)
+    inspected = posts.unionByName(words)
+    return inspected if counts_log is None else inspected.unionByName(inspect_counts_topic(counts_log))

@@ -87,3 +87,18 @@ def test_capture_catch_up_job(spark, data_dir):
     ids = sorted(r["id"] for r in brute.rows(folder, "tweets") if lo is None or r["id"] > lo)
     got = sorted((r.id, r["round"]) for r in CP.capture_catch_up(spark, folder).collect())
     assert got == [(i, 1 + n // 100) for n, i in enumerate(ids)]
+
+
+def test_route_tables_and_inspect_counts_topic(spark):
+    from postline.operators.capture import route_tables
+    from postline.operators.changelog import count_topic_records
+    from postline.operators.topic_log import inspect_counts_topic
+
+    routed = route_tables({"tweets": _posts(spark, [1, 2]), "archive": _posts(spark, [3])})
+    assert sorted((r.topic, r.id) for r in routed.collect()) == [("pgarchive", 3), ("pgtweets", 1), ("pgtweets", 2)]
+    changelog = spark.createDataFrame([(1, "en", None), (2, "en", 6), (3, "fr", 300)], "id long, language string, count long")
+    log = count_topic_records(changelog).select(
+        "key", "value", F.lit("counts").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")
+    )
+    got = sorted((r.offset, r.key, r.value_text) for r in inspect_counts_topic(log).collect())
+    assert got == [(1, "en", None), (2, "en", '{"count":6}'), (3, "fr", '{"count":300}')]
