@@ -3,6 +3,7 @@ upserted into the word-count table, with the language panel recomputed after eac
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,13 +98,17 @@ def word_count_sink_stream(
     rejects = BatchAppendTable(spark, quarantine_path)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        records = word_count_log_records(batch)
-        valid = records.where(F.col("reason").isNull())
-        merged = upsert_latest(
-            table.read(before=epoch), as_sink_updates(valid), ["language"], ["words", "created_at"], POSITION_COLS
-        )
-        table.write(merged, epoch)
-        rejects.write(records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), epoch)
+        # Envelopes are parsed once for the upsert and the quarantine.
+        records = word_count_log_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = records.where(F.col("reason").isNull())
+            merged = upsert_latest(
+                table.read(before=epoch), as_sink_updates(valid), ["language"], ["words", "created_at"], POSITION_COLS
+            )
+            table.write(merged, epoch)
+            rejects.write(records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), epoch)
+        finally:
+            records.unpersist()
         if panel is not None:
             panel.write(language_panel(table.read(before=epoch + 1)), epoch)
 
