@@ -177,9 +177,14 @@ def _decode_tweet_values(values: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic so that the optimizer never copies the call into a pushed-down filter,
+# which would decode every message twice.
+_decode_tweet_once = _decode_tweet_values.asNondeterministic()
+
+
 def decode_tweet_value(value: Column | str) -> Column:
     """Struct (status, id, text, language, source, datetime) decoded from a framed message value."""
-    return _decode_tweet_values(_col(value))
+    return _decode_tweet_once(_col(value))
 
 
 def decode_count_message(value: bytes | None, schema_id: int = SCHEMA_ID) -> tuple:
@@ -208,4 +213,4 @@ def _decode_count_values(values: pd.Series) -> pd.DataFrame:
 
 def decode_count_value(value: Column | str) -> Column:
     """Struct (status, count) decoded from a framed count message value (count null for a tombstone)."""
-    return _decode_count_values(_col(value))
+    return _decode_count_values.asNondeterministic()(_col(value))
