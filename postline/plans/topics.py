@@ -11,6 +11,7 @@ from postline.operators import panels as PN
 from postline.operators import topic_log as TL
 from postline.operators import word_counts as WC
 from postline.session import shared_dir
+from postline.plans.sql import parsed
 from postline.sources.tables import read_table
 
 
@@ -126,3 +127,72 @@ def series_current(spark: SparkSession, folder: str) -> DataFrame:
 def source_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The source panel over the posts table."""
     return PN.source_panel(read_table(spark, folder, "tweets"))
+
+
+# --- reference SQL (DuckDB) for the word-count topic jobs ---------------------------------------
+
+_WORD_COUNT_RECORDS = """
+WITH t AS (SELECT partition, "offset", timestamp, key, TRY(decode(value)) AS s FROM word_count_log),
+u AS (SELECT *, CASE WHEN json_valid(s) THEN s END AS j FROM t),
+r AS (
+  SELECT partition, "offset", timestamp,
+    CASE WHEN key IS NULL THEN 'null_key'
+         WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
+         WHEN NOT json_exists(j, '$.schema') THEN 'no_schema'
+         WHEN coalesce(json_type(j, '$.payload'), '') <> 'OBJECT' THEN 'no_payload'
+         WHEN coalesce(json_type(j, '$.payload.words'), '') NOT IN ('BIGINT', 'UBIGINT')
+              OR TRY_CAST(json_extract_string(j, '$.payload.words') AS BIGINT) IS NULL THEN 'bad_words'
+         WHEN coalesce(json_type(j, '$.payload.created_at'), '') <> 'VARCHAR' THEN 'bad_created_at'
+    END AS reason,
+    TRY(decode(key)) AS language,
+    TRY_CAST(json_extract_string(j, '$.payload.words') AS BIGINT) AS words,
+    json_extract_string(j, '$.payload.created_at') AS created_at
+  FROM u),
+valid AS (SELECT * FROM r WHERE reason IS NULL),
+latest AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY language ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1),
+sink AS (
+  SELECT coalesce(l.language, s.language) AS language,
+         CASE WHEN l.language IS NOT NULL THEN l.words ELSE s.words END AS words,
+         CASE WHEN l.language IS NOT NULL THEN l.created_at ELSE s.created_at END AS created_at
+  FROM latest l FULL OUTER JOIN word_count_state s ON l.language = s.language)
+"""
+
+DECODE_WORD_COUNT_LOG_SQL = _WORD_COUNT_RECORDS + """
+SELECT partition, "offset", timestamp, language, words, created_at FROM valid
+"""
+
+WORD_COUNT_REJECTS_SQL = _WORD_COUNT_RECORDS + """
+SELECT partition, "offset", reason FROM r WHERE reason IS NOT NULL
+"""
+
+LATEST_WORD_COUNT_SQL = _WORD_COUNT_RECORDS + """
+SELECT language, words, created_at, partition, "offset" FROM latest
+"""
+
+WORD_COUNT_SINK_SQL = _WORD_COUNT_RECORDS + """
+SELECT language, words, created_at FROM sink
+"""
+
+LANGUAGE_PANEL_SQL = _WORD_COUNT_RECORDS + f"""
+, panel AS (SELECT {parsed('created_at')} AS time, CAST(words AS DOUBLE) AS value, language AS metric FROM sink)
+SELECT CAST(row_number() OVER (ORDER BY time ASC NULLS LAST, metric COLLATE "binary") AS INTEGER) AS position, time, value, metric
+FROM panel ORDER BY time ASC NULLS LAST, metric COLLATE "binary" LIMIT 10
+"""
+
+SERIES_CURRENT_SQL = _WORD_COUNT_RECORDS + f"""
+, series AS (SELECT language AS metric, {parsed('created_at')} AS time, words AS value, timestamp, partition, "offset" FROM valid)
+SELECT metric, time, value FROM series
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY time DESC NULLS LAST, timestamp DESC, partition DESC, "offset" DESC) = 1
+"""
+
+LATE_WORD_COUNT_RECORDS_SQL = _WORD_COUNT_RECORDS + f"""
+, timed AS (SELECT partition, "offset", timestamp, language, created_at, {parsed('created_at')} AS t FROM valid),
+marked AS (
+  SELECT *, max(t) OVER (PARTITION BY language ORDER BY timestamp, partition, "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM timed WHERE t IS NOT NULL)
+SELECT partition, "offset", language, created_at, CAST(epoch_us(before) - epoch_us(t) AS BIGINT) AS behind_us
+FROM marked WHERE t < before
+"""
