@@ -152,3 +152,10 @@ def capture_catch_up(spark: SparkSession, folder: str, round_size: int = CP.ROUN
     work = fresh_dir(spark, "catch-up")
     tweets = read_table(spark, folder, "tweets")
     return catch_up(spark, tweets, _seeded_state(spark, folder, work), f"{work}/topic", round_size)
+
+
+CAPTURE_CATCH_UP_SQL = """
+WITH point AS (SELECT max_by(last_id, committed_at) AS lo FROM capture_state WHERE connector = 'pg-source'),
+rows AS (SELECT id FROM tweets, point WHERE point.lo IS NULL OR id > point.lo)
+SELECT id, CAST(1 + (row_number() OVER (ORDER BY id) - 1) // 100 AS BIGINT) AS round FROM rows
+"""

@@ -196,3 +196,11 @@ marked AS (
 SELECT partition, "offset", language, created_at, CAST(epoch_us(before) - epoch_us(t) AS BIGINT) AS behind_us
 FROM marked WHERE t < before
 """
+
+SOURCE_PANEL_SQL = f"""
+WITH g AS (SELECT source, count(*) AS value, min({parsed('datetime')}) AS time FROM tweets GROUP BY source),
+top AS (SELECT * FROM g ORDER BY value DESC, source COLLATE "binary" ASC NULLS LAST LIMIT 5)
+SELECT CAST(row_number() OVER (ORDER BY time ASC NULLS LAST, source COLLATE "binary" ASC NULLS LAST) AS INTEGER) AS position,
+       time, value, source AS metric
+FROM top
+"""
