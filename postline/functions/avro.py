@@ -11,12 +11,19 @@ it is a small Arrow-batched pandas UDF over the value column.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# The decoders run on executors. Their code travels with the tasks (serialized by value), so
+# executors need pandas and PySpark but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Registry id of the posts record schema and of the one-long count record schema.
 SCHEMA_ID = 1
 

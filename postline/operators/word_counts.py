@@ -45,8 +45,9 @@ def word_count_messages(posts: DataFrame) -> DataFrame:
 def word_count_log_records(log: DataFrame) -> DataFrame:
     """Topic records with the envelope checked and unwrapped: partition, offset, timestamp,
     reason (null when valid), language, words, created_at."""
-    checked = log.select("partition", "offset", "timestamp", word_count_record("key", "value").alias("_r"))
-    return checked.select("partition", "offset", "timestamp", "_r.*")
+    # A one-element generator keeps later filters on `reason` above the parse, so each envelope is
+    # parsed once rather than again inside a pushed-down filter.
+    return log.select("partition", "offset", "timestamp", F.inline(F.array(word_count_record("key", "value"))))
 
 
 def valid_word_counts(records: DataFrame) -> DataFrame:

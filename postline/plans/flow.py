@@ -82,8 +82,11 @@ def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     distinct = TL.distinct_tweets(decoded).checkpoint(eager=True)
 
     leaderboard = C.language_counts(distinct.where(F.col("language").isNotNull()).select("id", "language"))
-    word_counts = WC.word_count_messages(distinct)
-    table = WC.word_count_sink(read_table(spark, folder, "word_count_state"), _word_count_log(word_counts))
+    # Word-count messages are published to their topic; the sink reads the topic, as it would in
+    # production.
+    word_count_topic = BatchAppendTable(spark, f"{work}/word_count")
+    word_count_topic.write(_word_count_log(WC.word_count_messages(distinct)), 0)
+    table = WC.word_count_sink(read_table(spark, folder, "word_count_state"), word_count_topic.read())
 
     language = PN.language_panel(table.select("language", "words", "created_at"))
     source = PN.source_panel(posts)
