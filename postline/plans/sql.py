@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what queries return."""
+"""Building blocks of the result SQL (DuckDB dialect): statements of what the jobs return."""
 
 # White-space word pattern (see postline.functions.text.WORD_PATTERN), RE2 syntax.
 WORD_RE = (

@@ -129,7 +129,7 @@ def source_panel(spark: SparkSession, folder: str) -> DataFrame:
     return PN.source_panel(read_table(spark, folder, "tweets"))
 
 
-# --- reference SQL (DuckDB) for the word-count topic jobs ---------------------------------------
+# --- result SQL (DuckDB) for the word-count topic jobs ---------------------------------------
 
 _WORD_COUNT_RECORDS = """
 WITH t AS (SELECT partition, "offset", timestamp, key, TRY(decode(value)) AS s FROM word_count_log),
