@@ -18,13 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster `spark.checkpoint.dir` must be set. A local session without it (a laptop, a unit
     test) gets a fresh folder of its own, which is also registered for `DataFrame.checkpoint()`.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="postline-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 

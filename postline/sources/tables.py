@@ -32,8 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str, per_row_work: bool =
     df = spark.read.parquet(path)
     if not per_row_work:
         return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without a SparkContext of its own (Spark Connect)
+        return df
+    if splits * 2 > cores:
         return df
     size = _local_size(path)
     if size is None or size < SPREAD_MIN_BYTES:
@@ -71,7 +75,7 @@ def read_table_stream(
     stream = _table_stream(spark, folder, name, schema, max_files_per_trigger)
     size = _local_size(table_path(folder, name)) if per_row_work else None
     if size is not None and size >= SPREAD_MIN_BYTES:
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+        return stream.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     return stream
 
 
