@@ -3,8 +3,9 @@
 The capture state is an append-only ledger of (connector, table_name, last_id, committed_at,
 run, status) rows. A run first records the range it plans to publish ('planned'), then publishes
 the range to its own run partition of the topic, then records the new point ('committed'). A run
-that finds its latest entry still 'planned' publishes that same range again, replacing the partial
-output; a run after a success finds nothing above the point and publishes nothing.
+that finds its latest entry still 'planned' publishes that same range under the same run (a run
+partition already committed is kept as it is); a run after a success finds nothing above the
+point and publishes nothing.
 """
 
 from __future__ import annotations

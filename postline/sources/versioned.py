@@ -2,8 +2,8 @@
 
 A Parquet folder cannot be overwritten while it is being read, and a streaming batch may run twice
 after a failure. Each write therefore goes to its own `version=<n>` partition, computed only from
-earlier versions, and replaces that partition alone: rerunning batch n rewrites version n with the
-same rows. Readers take the highest version. This suits tables with one row per language, source
+earlier versions, and is appended once: a version that is already committed is left as it is, so
+rerunning batch n changes nothing and nothing is ever deleted. Readers take the highest version. This suits tables with one row per language, source
 or connector; large append-only outputs use `BatchAppendTable` instead.
 """
 
@@ -58,24 +58,29 @@ class VersionedTable:
         return df.where(F.col(VERSION) == version).select(*[F.col(f.name) for f in self.schema.fields])
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Store `df` as version `version`, replacing only that version."""
+        """Store `df` as version `version`, unless that version is already committed."""
+        if _partition_exists(self.spark, self.path, VERSION, version):
+            return
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             VERSION, F.lit(version).cast("long")
         )
-        (
-            out.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self.path)
-        )
+        out.coalesce(1).write.mode("append").partitionBy(VERSION).parquet(self.path)
+
+
+def _partition_exists(spark: SparkSession, path: str, column: str, value: int) -> bool:
+    # Spark commits a partition's files together, so a readable partition is a committed one.
+    try:
+        spark.read.parquet(f"{path}/{column}={value}")
+        return True
+    except AnalysisException:
+        return False
 
 
 class BatchAppendTable:
     """An append-only table written one batch at a time, each batch to its own `batch=<n>` partition.
 
-    Writing batch n again replaces exactly what batch n wrote before, so a batch replayed after a
-    failure never duplicates rows.
+    A batch is appended once: writing batch n again after it was committed (a retry, a replayed
+    streaming trigger) changes nothing, so rows are never duplicated and nothing is deleted.
     """
 
     BATCH = "batch"
@@ -85,13 +90,9 @@ class BatchAppendTable:
         self.path = path
 
     def write(self, df: DataFrame, batch: int) -> None:
-        (
-            df.withColumn(self.BATCH, F.lit(batch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.BATCH)
-            .parquet(self.path)
-        )
+        if _partition_exists(self.spark, self.path, self.BATCH, batch):
+            return
+        df.withColumn(self.BATCH, F.lit(batch).cast("long")).write.mode("append").partitionBy(self.BATCH).parquet(self.path)
 
     def exists(self) -> bool:
         try:
