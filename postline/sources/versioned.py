@@ -50,7 +50,17 @@ class VersionedTable:
         return df.agg(F.max(VERSION)).first()[0]
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Rows of the highest version (below `before` when given); empty when there is none."""
+        """Rows of the highest version (below `before` when given); empty when there is none.
+
+        A stream writes one version per trigger, so the version just below `before` is read
+        directly when it exists, without listing every version ever written.
+        """
+        if before is not None:
+            try:
+                previous = self.spark.read.parquet(f"{self.path}/{VERSION}={before - 1}")
+                return previous.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            except AnalysisException:
+                pass
         version = self.latest_version(before)
         if version is None:
             return empty_frame(self.spark, self.schema)
