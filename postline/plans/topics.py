@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from postline.operators import changelog as C
 from postline.operators import panels as PN
 from postline.operators import topic_log as TL
 from postline.operators import word_counts as WC
-from postline.session import shared_dir
+from postline.operators.upsert import upsert_latest
+from postline.session import fresh_dir, shared_dir
+from postline.sources.versioned import BatchAppendTable, VersionedTable
 from postline.plans.sql import parsed
 from postline.sources.tables import read_table
 
@@ -95,9 +98,40 @@ def word_count_table(spark: SparkSession, folder: str) -> DataFrame:
     return WC.word_count_sink(read_table(spark, folder, "word_count_state"), _word_count_log(spark, folder))
 
 
+def upsert_word_counts(
+    spark: SparkSession, state: DataFrame, log: DataFrame, table_path: str, quarantine_path: str, batch: int = 0
+) -> None:
+    """Upsert a batch of word-count records into the word-count table at `table_path` (seeded from
+    `state` when it does not exist yet) as version `batch`, and quarantine the invalid records.
+    The table keeps each row's record position, so an older record never overwrites a newer one
+    and running the same batch again changes nothing."""
+    from postline.streaming.word_counts import WORD_COUNT_TABLE, seed_word_count_table
+
+    table = seed_word_count_table(spark, table_path, state)
+    records = WC.word_count_log_records(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = records.where(F.col("reason").isNull())
+        merged = upsert_latest(
+            table.read(before=batch), WC.as_sink_updates(valid), ["language"], ["words", "created_at"], WC.POSITION_COLS
+        )
+        VersionedTable(spark, table_path, WORD_COUNT_TABLE).write(merged, batch)
+        BatchAppendTable(spark, quarantine_path).write(
+            records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), batch
+        )
+    finally:
+        records.unpersist()
+
+
 def word_count_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The word-count table after the upsert: language, words, created_at."""
-    return word_count_table(spark, folder).select("language", "words", "created_at")
+    """Upsert the word-count topic into a new word-count table started from the stored one, with
+    invalid records quarantined; returns language, words, created_at."""
+    from postline.streaming.word_counts import WORD_COUNT_TABLE
+
+    work = fresh_dir(spark, "word-count-sink")
+    upsert_word_counts(
+        spark, read_table(spark, folder, "word_count_state"), _word_count_log(spark, folder), f"{work}/word_count", f"{work}/quarantine"
+    )
+    return VersionedTable(spark, f"{work}/word_count", WORD_COUNT_TABLE).read().select("language", "words", "created_at")
 
 
 def late_word_count_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +141,7 @@ def late_word_count_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The language panel over the word-count table after the upsert."""
-    return PN.language_panel(word_count_sink(spark, folder))
+    return PN.language_panel(word_count_table(spark, folder).select("language", "words", "created_at"))
 
 
 def series_current(spark: SparkSession, folder: str) -> DataFrame:

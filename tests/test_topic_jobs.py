@@ -190,3 +190,25 @@ def test_series_current(spark, folder):
             best[r["language"]] = (k, t, r["words"])
     want = [(m, t, w) for m, (_, t, w) in best.items()]
     assert_same_rows(topics.series_current(spark, folder).collect(), want)
+
+
+def test_word_count_upsert_job_is_idempotent_and_keeps_newer_rows(spark, data_dir, scratch):
+    from postline.plans.topics import upsert_word_counts
+    from postline.sources.tables import read_table
+    from postline.sources.versioned import BatchAppendTable, VersionedTable
+    from postline.streaming.word_counts import WORD_COUNT_TABLE
+
+    folder = f"{data_dir}/odd"
+    state, log = read_table(spark, folder, "word_count_state"), read_table(spark, folder, "word_count_log")
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    upsert_word_counts(spark, state, log, table, quarantine, batch=0)
+    first = sorted(map(tuple, VersionedTable(spark, table, WORD_COUNT_TABLE).read().collect()))
+    # Replaying the same records as a later batch, then only the older half of them, changes nothing.
+    upsert_word_counts(spark, state, log, table, quarantine, batch=1)
+    older = log.where(log.timestamp < log.agg({"timestamp": "max"}).first()[0])
+    upsert_word_counts(spark, state, older, table, quarantine, batch=2)
+    assert sorted(map(tuple, VersionedTable(spark, table, WORD_COUNT_TABLE).read().collect())) == first
+    want = [(lang, w, c) for lang, (w, c) in brute.word_count_table(folder).items()]
+    assert_same_rows([t[:3] for t in first], want)
+    rejected = sum(1 for r in brute.word_count_records(folder) if r["reason"])
+    assert spark.read.parquet(quarantine).where("batch = 0").count() == rejected
