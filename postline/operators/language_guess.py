@@ -103,3 +103,15 @@ def language_guess(tweets: DataFrame) -> tuple[DataFrame, float]:
     fitted = train_language_guess(tweets)
     unknown = tweets.where(F.col("text").isNotNull() & is_unknown_language()).select("id", "text", "language")
     return fitted.guess(unknown), fitted.holdout_accuracy
+
+
+def holdout_report(tweets: DataFrame, holdout_modulus: int = 10) -> DataFrame:
+    """Per stored language: held-out known posts, how many the model labels correctly, and the
+    accuracy; shows which languages the guesser confuses."""
+    fitted = train_language_guess(tweets, holdout_modulus)
+    known = known_posts(tweets).select("id", "text", "language")
+    held = known.where(F.pmod(F.col("id"), F.lit(holdout_modulus)) == 0)
+    scored = fitted.score(held)
+    correct = (F.col("guess") == F.col("language")).cast("long")
+    report = scored.groupBy("language").agg(F.count(F.lit(1)).alias("held_out"), F.sum(correct).alias("correct"))
+    return report.withColumn("accuracy", (F.col("correct") / F.col("held_out")).cast("double"))

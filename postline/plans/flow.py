@@ -11,6 +11,7 @@ from postline.operators import changelog as C
 from postline.operators import panels as PN
 from postline.operators import topic_log as TL
 from postline.operators import word_counts as WC
+from postline.operators.language_guess import holdout_report
 from postline.operators.language_guess import language_guess as _language_guess
 from postline.plans.capture import CaptureState, capture_increment
 from postline.plans.ingest import IngestPaths, ingest_csv
@@ -42,6 +43,11 @@ def language_guess(spark: SparkSession, folder: str) -> DataFrame:
     return guesses
 
 
+def language_guess_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the language guesser per stored language."""
+    return holdout_report(read_table(spark, folder, "tweets", per_row_work=True))
+
+
 def _topic_log(published: DataFrame) -> DataFrame:
     """Published posts messages as topic records: one partition, offsets in id order."""
     return published.select(
