@@ -47,11 +47,6 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(spaced(text), F.lit("[^ ]+")).cast("long")
 
 
-def words(text: Column | str) -> Column:
-    """The white-space separated words of a text, in order (null for null text)."""
-    return F.filter(F.split(spaced(text), " "), lambda w: w != "")
-
-
 def word_bucket(words: Column | str) -> Column:
     """Doubling-scale bucket of a word count: 0 for 0 words, else 1 + floor(log2(words)).
 

@@ -24,14 +24,6 @@ def topic_name(table: str = CAPTURE_TABLE, prefix: str = TOPIC_PREFIX) -> str:
     return prefix + table
 
 
-def capture_point(state: DataFrame, connector: str = CAPTURE_CONNECTOR) -> int | None:
-    """Highest id already published by `connector` (None when nothing was), from the state table
-    (connector, table_name, last_id, committed_at); the latest committed row wins."""
-    rows = state.where(F.col("connector") == connector)
-    row = rows.orderBy(F.desc("committed_at")).select("last_id").first()
-    return None if row is None else row["last_id"]
-
-
 def capture_range(tweets: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     """Rows with lo < id <= hi; both bounds are pushed down to the table scan."""
     rows = tweets
