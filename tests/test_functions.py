@@ -221,3 +221,29 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(word_count("text"), render_time(parse_time("t")), tweet_avro_value(F.lit(1), "text", "text", "text", "t"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+@settings(max_examples=20, deadline=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2999, 12, 31)),
+            st.sampled_from(["+00", "-03", "+05:30", "-11:45", "+14"]),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_render_matches_python_formatting(spark, stamps):
+    def text(t: dt.datetime, offset: str) -> str:
+        frac = f".{t.microsecond:06d}".rstrip("0") if t.microsecond else ""
+        return t.strftime("%Y-%m-%d %H:%M:%S") + frac + offset
+
+    def utc(t: dt.datetime, offset: str) -> dt.datetime:
+        sign = 1 if offset[0] == "+" else -1
+        hours, _, minutes = offset[1:].partition(":")
+        return t - sign * dt.timedelta(hours=int(hours), minutes=int(minutes or 0))
+
+    df = spark.createDataFrame([(text(t, o),) for t, o in stamps], "t string")
+    got = [r[0] for r in df.select(render_time(parse_time("t"))).collect()]
+    assert got == [text(utc(t, o), "+00") for t, o in stamps]
