@@ -247,3 +247,40 @@ def test_render_matches_python_formatting(spark, stamps):
     df = spark.createDataFrame([(text(t, o),) for t, o in stamps], "t string")
     got = [r[0] for r in df.select(render_time(parse_time("t"))).collect()]
     assert got == [text(utc(t, o), "+00") for t, o in stamps]
+
+
+json_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-1000, 1000), st.text(max_size=8), st.lists(st.integers(0, 3), max_size=2)
+)
+
+
+@settings(max_examples=20, deadline=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.one_of(
+            st.dictionaries(st.sampled_from(["text", "lang", "source", "user"]), json_values, max_size=4).map(json.dumps),
+            st.text(max_size=10),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_feed_payload_matches_python_json(spark, payloads):
+    def expected(p: str):
+        try:
+            v = json.loads(p)
+        except ValueError:
+            return ("not_json", None, None, None)
+        if not isinstance(v, dict):
+            return ("not_json", None, None, None)
+        if any(k in v and v[k] is not None and not isinstance(v[k], str) for k in ("text", "lang", "source")):
+            return ("bad_field",)
+        return (None, v.get("text"), v.get("lang"), v.get("source"))
+
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    got = df.select(feed_payload("payload").alias("p")).select("p.*").collect()
+    for row, p in zip(got, payloads):
+        want = expected(p)
+        assert row["reason"] == want[0], p
+        if want[0] is None:
+            assert (row["text"], row["lang"], row["source"]) == want[1:], p
