@@ -284,3 +284,59 @@ def test_feed_payload_matches_python_json(spark, payloads):
         assert row["reason"] == want[0], p
         if want[0] is None:
             assert (row["text"], row["lang"], row["source"]) == want[1:], p
+
+
+payload_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=6),
+)
+
+
+@settings(max_examples=20, deadline=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.just(b"en")),
+            st.one_of(
+                st.fixed_dictionaries(
+                    {},
+                    optional={
+                        "schema": st.just({"type": "struct"}),
+                        "payload": st.one_of(
+                            payload_values,
+                            st.fixed_dictionaries({}, optional={"words": payload_values, "created_at": payload_values}),
+                        ),
+                    },
+                ).map(lambda d: json.dumps(d).encode()),
+                st.binary(max_size=12),
+            ),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_word_count_record_matches_python_json(spark, records):
+    def expected(key, value):
+        if key is None:
+            return "null_key"
+        try:
+            d = json.loads(value.decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
+            return "bad_json"
+        if not isinstance(d, dict):
+            return "bad_json"
+        if "schema" not in d:
+            return "no_schema"
+        p = d.get("payload")
+        if not isinstance(p, dict):
+            return "no_payload"
+        w = p.get("words")
+        if not isinstance(w, int) or isinstance(w, bool) or not -(2**63) <= w < 2**63:
+            return "bad_words"
+        if not isinstance(p.get("created_at"), str):
+            return "bad_created_at"
+        return None
+
+    df = spark.createDataFrame(records, "key binary, value binary")
+    got = [r[0] for r in df.select(word_count_record("key", "value")["reason"]).collect()]
+    assert got == [expected(k, v) for k, v in records]
