@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from postline.llm.common import fold, table
 from postline.llm.language_id import language, train_languages
 from postline.llm.line_quality import quality_score, train_quality
+from postline.llm.ngram_join import near_duplicates
+from postline.llm.substring_dedup import remove_repeated_passages
 from postline.llm.toxicity import toxicity_score, train_toxicity
 
 
@@ -51,3 +53,18 @@ def language_by_document(spark: SparkSession, folder: str) -> DataFrame:
     model = train_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 50 words that earlier documents have are cut out.
+
+    kept_sha256 is the digest of the words that stay, joined by single spaces.
+    """
+    done = remove_repeated_passages(table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document (doc_id, n_shingles, component_id)."""
+    return near_duplicates(table(spark, folder, "documents"))
