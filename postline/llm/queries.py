@@ -6,16 +6,26 @@ Held-out folds come from a checksum of the document id, so fitting and evaluatio
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.llm.common import fold, table
+from postline.llm.embedding_dedup import linked_vectors
 from postline.llm.language_id import language, train_languages
 from postline.llm.line_quality import quality_score, train_quality
+from postline.llm.mixing import mixed, text_form
 from postline.llm.ngram_join import near_duplicates
+from postline.llm.order_minhash import likeness, order_minhash, with_next_text
+from postline.llm.packing import pack, tokenized_pieces
+from postline.llm.resharding import reshard, rewrite_shards, row_size
 from postline.llm.substring_dedup import remove_repeated_passages
 from postline.llm.toxicity import toxicity_score, train_toxicity
 
+SEQUENCE_TOKENS = 2048
+SHARDS = 40
+
 
 def _graded(documents: DataFrame, folds: int, kept_out: int, score) -> DataFrame:
     return documents.select(
@@ -68,3 +78,82 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document (doc_id, n_shingles, component_id)."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training mix samples (doc_id, source, lang, topic, tokens, probability, sampled).
+
+    Sources, languages and kinds of text are moved a little towards equal shares of the tokens.
+    """
+    documents = table(spark, folder, "documents").withColumn("topic", text_form(F.col("text")))
+    done = mixed(documents, {name: F.col(name) for name in ("source", "lang", "topic")})
+    return done.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """Places of all pieces, with a checksum of their token ids, in sequences of 2048 tokens.
+
+    The vocabulary is the word-end one in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokenized_pieces(documents, vocabulary, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in the packed training sequences."""
+    return packed(table(spark, folder, "documents"))
+
+
+def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents stored by source, moved into 40 shards of equally many rows, as read from the new files."""
+    documents = table(spark, folder, "documents")
+    names = [r.source for r in documents.where("source is not null").select("source").distinct().collect()]
+    old = F.array_position(F.array(*map(F.lit, sorted(names))), F.col("source")) - 1 if names else F.lit(None)
+    moved, _ = reshard(documents.select("doc_id", "text", "source"), old, SHARDS)
+    # Files by source become files by shard, so every shard is written.
+    done = rewrite_shards(moved, set(range(SHARDS)))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return done.select(
+        "doc_id",
+        row_size(F.col("text")).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at a cosine of 0.9; the first vector of a group is kept."""
+    done = linked_vectors(table(spark, folder, "embeddings"))
+    return done.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with how like they are.
+
+    The edit replaces the last half of the text by the start of the next document.
+    """
+    documents = with_next_text(table(spark, folder, "documents"))
+    text, after = (F.coalesce(c, F.lit("")) for c in ("text", "next_text"))
+    half = F.floor(F.length(text) / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(after, F.lit(1), half))
+    prints = documents.select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+        order_minhash(text).alias("fingerprint"),
+        order_minhash(edited).alias("edited_fingerprint"),
+        order_minhash(after).alias("_next"),
+    )
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"),
+    )
