@@ -108,6 +108,7 @@ def _windows(candidates: DataFrame, window: int, period: int) -> DataFrame:
     def windows(batches):
         for batch in batches:
             found = []
+            batch = batch.filter(batch["places"].is_valid())
             rows = list(zip(batch["doc_id"].to_pylist(), batch["places"]))
             for kept, data, bounds in hashing.text_blocks(batch["text"].to_pylist(), rows):
                 starts, _, words = hashing.word_hashes(data)
@@ -168,8 +169,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
+    # Both joins read the texts the same way, so Spark shuffles them once.
+    near = documents.select("doc_id", "text").join(shared, "doc_id", "left")
+    near = near.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "places")
     repeated = (
-        _windows(texts.join(shared, "doc_id"), window, period)
+        _windows(near, window, period)
         .withColumn("settled", F.col("settled") | (F.min("doc_id").over(same) < F.col("doc_id")))
         .where("settled")
         .groupBy("doc_id")
@@ -188,8 +192,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
             [pa.array(list(c), k) for c, k in zip(columns, kinds)], names=["text", "n_words", "n_removed"]
         )
 
-    repeated = repeated.withColumnRenamed("doc_id", "_doc_id")
-    joined = documents.join(repeated, documents["doc_id"].cast("long") == repeated["_doc_id"], "left")
+    joined = documents.join(repeated, "doc_id", "left")
     done = joined.withColumn("_cut", cut(F.col("text").cast("binary"), F.col("_places")))
     others = [F.col(c) for c in documents.columns if c not in ("n_words", "n_removed")]
     return done.withColumn("text", F.col("_cut.text").cast("string")).select(
