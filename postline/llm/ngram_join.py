@@ -12,9 +12,10 @@ documents:
 * Pairs that meet there must also share prefix tokens under two more orders before whole sets are
   compared.
 
-Inside a group of very many near copies not all pairs are tried: every document meets a few neighbours in
-the group, the links found merge into components, and later rounds try only pairs of different components,
-the last one all that are left. So no link between components is lost.
+Inside a group of very many near copies not all pairs are tried. First every document meets a few
+neighbours in the group, and the links found merge into components. Then all pairs of different components
+are bounded from above by how many tokens each set has in every part of the hash space, and only pairs that
+could still link are compared. So no link between components is lost.
 
 Texts without words (null or empty) have an empty set and link with nothing. Equal sets always link.
 """
@@ -32,7 +33,8 @@ from postline.llm.components import connected_components
 
 WORDS = 5
 COUNTED_SHARE = 0.4
-REACHES = (1, 8, 64, None)
+REACH = 4
+PARTS = 256
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
@@ -113,33 +115,40 @@ def _rarest(profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
-    """doc_id, the set as binary 64-bit hashes, and a signature that equal sets share."""
+    """doc_id, the set as binary 64-bit hashes, its token counts by part, and a signature of equal sets."""
 
     def build(batches):
         for batch in batches:
             keys = batch["doc_id"].to_pylist()
             for ids, data, bounds in hashing.text_blocks(batch["text"].to_pylist(), keys, hashing.LOWER_ASCII):
                 sets = _shingles(data, bounds, length)
+                shift = np.uint64(64 - PARTS.bit_length() + 1)
+                parts = [np.bincount((s >> shift).astype(np.int64), minlength=PARTS) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "tokens"],
+                    [
+                        pa.array(ids, pa.int64()),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([np.minimum(p, 255).astype(np.uint8).tobytes() for p in parts], pa.binary()),
+                    ],
+                    names=["doc_id", "tokens", "parts"],
                 )
 
-    return texts.mapInArrow(build, "doc_id long, tokens binary").withColumn("signature", F.sha2("tokens", 256))
+    return texts.mapInArrow(build, "doc_id long, tokens binary, parts binary").withColumn("signature", F.sha2("tokens", 256))
 
 
-def _group_pairs(labels, before, reach):
-    """Positions of the pairs that a round tries in one token's group, in chunks of bounded size."""
+def _neighbours(labels: np.ndarray):
+    """Positions of the pairs at most REACH apart in one token's group."""
+    for k in range(1, min(REACH, len(labels) - 1) + 1):
+        yield np.arange(len(labels) - k), np.arange(k, len(labels))
+
+
+def _all_pairs(labels: np.ndarray, before: np.ndarray):
+    """Positions of all pairs with a document outside the group's largest component, in bounded chunks."""
     m = len(labels)
-    if reach is not None:
-        for k in range(1, min(reach, m - 1) + 1):
-            yield np.arange(m - k), np.arange(k, m)
-        return
-    # All pairs with a document outside the group's largest component.
-    names, group = np.unique(labels, return_inverse=True)
+    _, group = np.unique(labels, return_inverse=True)
     most = np.bincount(group).argmax()
     rest = np.flatnonzero(group != most)
-    rows = max(1, (1 << 20) // m)
+    rows = max(1, (1 << 16) // m)
     for at in range(0, len(rest), rows):
         left = np.repeat(rest[at : at + rows], m)
         right = np.tile(np.arange(m), len(left) // m)
@@ -148,18 +157,30 @@ def _group_pairs(labels, before, reach):
         yield left[keep], right[keep]
 
 
-def _candidates(prefixes: DataFrame, reach: int | None, percent: int) -> DataFrame:
-    """(a, b) pairs of documents from different components that meet in a token's group."""
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b) pairs of documents from different components that meet in a token's group.
+
+    With a `parts` column all pairs that could link are given, without it those of neighbours.
+    """
+    bounded = "parts" in rows.columns
     rows = (
-        prefixes.select("token", "doc_id", "n", "component", F.coalesce("before", F.lit(0)).alias("before"))
+        rows.select("token", "doc_id", "n", "component", F.coalesce("before", F.lit(0)), *["parts"] * bounded)
         .repartition("token")
         .sortWithinPartitions("token", F.xxhash64("doc_id"))
     )
 
+    def arrays(batch):
+        columns = [c.to_numpy() for c in batch.columns[:5]]
+        if bounded:
+            columns.append(np.frombuffer(b"".join(batch.column(5).to_pylist()), dtype=np.uint8).reshape(-1, PARTS))
+        return columns
+
     def pairs(batches):
         kept = None
         for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
+            if not batch.num_rows:
+                continue
+            columns = arrays(batch)
             if kept is not None:
                 columns = [np.concatenate(pair) for pair in zip(kept, columns)]
             edges = np.flatnonzero(np.diff(columns[0])) + 1
@@ -171,16 +192,24 @@ def _candidates(prefixes: DataFrame, reach: int | None, percent: int) -> DataFra
             yield from found(kept, np.array([0, len(kept[0])]))
 
     def found(columns, edges):
-        _, documents, sizes, labels, before = columns
+        _, documents, sizes, labels, before, *parts = columns
         out, size = [], 0
         for begin, end in zip(edges, edges[1:]):
-            group = slice(begin, end)
-            if end - begin < 2 or (labels[group] == labels[begin]).all():
+            own = labels[begin:end]
+            if end - begin < 2 or (own == own[0]).all():
                 continue
-            for left, right in _group_pairs(labels[group], before[group], reach):
+            for left, right in _all_pairs(own, before[begin:end]) if bounded else _neighbours(own):
                 left, right = left + begin, right + begin
-                small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-                good = (labels[left] != labels[right]) & (100 * small >= percent * large)
+                both = sizes[left] + sizes[right]
+                small = np.minimum(sizes[left], sizes[right])
+                good = (labels[left] != labels[right]) & (100 * small >= percent * (both - small))
+                if bounded:
+                    left, right, both = left[good], right[good], both[good]
+                    one, other = parts[0][left], parts[0][right]
+                    most = np.minimum(one, other).sum(axis=1, dtype=np.int64)
+                    # Counts stop at 255, where they bound nothing.
+                    full = (one.max(axis=1, initial=0) == 255) & (other.max(axis=1, initial=0) == 255)
+                    good = full | (100 * most >= percent * (both - most))
                 out.append(np.sort(np.stack([documents[left[good]], documents[right[good]]], axis=1), axis=1))
                 size += good.sum()
                 if size > 1 << 20:
@@ -240,17 +269,17 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = WORDS)
     alone = equal.where("first = doc_id").select("doc_id")
     prefixes, sets = prefixes.join(alone, "doc_id"), sets.join(alone, "doc_id").dropDuplicates(["doc_id"])
     links = equal.where("first != doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    found = None
-    for reach in REACHES:
-        if found is None:
-            labelled = prefixes.withColumn("component", F.col("doc_id"))
-        else:
-            labels = connected_components(found).withColumnRenamed("id", "doc_id")
-            labelled = prefixes.join(labels, "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-        fresh = checkpointed(_linked(_candidates(labelled, reach, percent), sets, percent))
-        found = fresh if found is None else found.union(fresh)
+    near = _candidates(prefixes.withColumn("component", F.col("doc_id")), percent)
+    found = checkpointed(_linked(near, sets, percent))
+    labels = connected_components(found).withColumnRenamed("id", "doc_id")
+    apart = (
+        prefixes.join(labels, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("mixed", F.expr("min(component) over (partition by token) < max(component) over (partition by token)"))
+        .where("mixed")
+        .join(sets.select("doc_id", "parts"), "doc_id")
+    )
+    found = found.union(checkpointed(_linked(_candidates(apart, percent), sets, percent)))
     components = connected_components(links.union(found)).withColumnRenamed("id", "doc_id")
     sizes = profiles.select("doc_id", F.col("n").alias("n_shingles"))
     return sizes.join(components, "doc_id", "left").select(
