@@ -28,7 +28,7 @@ from postline.llm.ranks import ranked
 TOP_CENTRES = 8
 SAMPLE_VECTORS = 2000
 BLOCK = 4096
-RADII = (1.0, 0.5, 0.25)
+RADII = (0.5, 0.25)
 SLACK = 1e-6
 
 

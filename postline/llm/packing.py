@@ -9,8 +9,10 @@ them, however many documents there are), and the rows find their places by their
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_left, insort
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +21,54 @@ from pyspark.sql import functions as F
 
 from postline.llm.ranks import Plan, ranked
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+_CLOSING = ",.;:!?#$%&*|)"
 
 
 class _Words(dict):
-    """Token ids (as bytes) of words; a word is encoded when it is first met."""
+    """Token ids (as bytes) of words; a word is encoded when it is first met.
+
+    Closing punctuation after a letter or digit and ASCII capitals never change the other tokens, so such
+    words are put together from known ones. Once the cache is full it keeps the words it has.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= 40:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
+        stem = word.rstrip(_CLOSING)
+        if stem != word and stem and stem[-1].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(word) <= 40 and len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
 
 
+def _known_words(definition: str) -> _Words:
+    """The words that this worker process knows, kept from one task to the next."""
+    from tokenizers import Tokenizer
+
+    kept = sys.modules.setdefault("postline_known_words", ModuleType("postline_known_words"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.words = definition, _Words(Tokenizer.from_str(definition))
+    return kept.words
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Token ids of every text, ended by `end_id` and cut into pieces of at most `capacity`.
 
     Gives doc_id, piece (from 0), start (ids of the document before it), length and ids (little-endian
-    unsigned 32-bit). A null text is an empty one. The tokenizer must drop white space and never join
-    tokens across it, as word-end vocabularies do; so words are encoded once for each task.
+    unsigned 32-bit). A null text is an empty one. The tokenizer must drop white space, lower-case text and
+    keep letters, digits and punctuation apart, as word-end vocabularies do; so words are encoded once for each task.
     """
     definition = Path(tokenizer_file).read_text()
 
     def pieces(batches):
-        from tokenizers import Tokenizer
-
-        words, end = _Words(Tokenizer.from_str(definition)), np.array([end_id], dtype="<u4").tobytes()
+        words, end = _known_words(definition), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
