@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.functions.envelope import word_count_envelope, word_count_record
+from postline.functions.envelope import accept_repeated_keys, parsed_json, word_count_envelope, word_count_record
 from postline.functions.text import word_count
 from postline.functions.times import parse_time
 from postline.operators.ranking import range_bucket, running_max_before
@@ -45,9 +45,13 @@ def word_count_messages(posts: DataFrame) -> DataFrame:
 def word_count_log_records(log: DataFrame) -> DataFrame:
     """Topic records with the envelope checked and unwrapped: partition, offset, timestamp,
     reason (null when valid), language, words, created_at."""
-    # A one-element generator keeps later filters on `reason` above the parse, so each envelope is
-    # parsed once rather than again inside a pushed-down filter.
-    return log.select("partition", "offset", "timestamp", F.inline(F.array(word_count_record("key", "value"))))
+    accept_repeated_keys(log.sparkSession)
+    # One-element generators keep the parse and the checks in steps of their own, so each envelope is
+    # parsed once, not again for every field or inside a pushed-down filter.
+    parsed = log.select("*", F.explode(F.array(parsed_json(F.col("value").cast("string")))).alias("_json"))
+    return parsed.select(
+        "partition", "offset", "timestamp", F.inline(F.array(word_count_record("key", "value", F.col("_json"))))
+    )
 
 
 def valid_word_counts(records: DataFrame) -> DataFrame:

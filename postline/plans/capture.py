@@ -1,11 +1,9 @@
 """Capture jobs: publish new posts-table rows to the posts topic as Avro.
 
-The capture state is an append-only ledger of (connector, table_name, last_id, committed_at,
-run, status) rows. A run first records the range it plans to publish ('planned'), then publishes
-the range to its own run partition of the topic, then records the new point ('committed'). A run
-that finds its latest entry still 'planned' publishes that same range under the same run (a run
-partition already committed is kept as it is); a run after a success finds nothing above the
-point and publishes nothing.
+The capture state is a log of (connector, table_name, last_id, committed_at, run, status) rows, with a point
+of its own for each connector and table. A run first records the greatest id it will publish ('planned'),
+then publishes the rows from the point up to that id, then records the new point ('committed'). Whatever
+starts next first finishes the runs that were planned but not committed.
 """
 
 from __future__ import annotations
@@ -17,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from postline.operators import capture as CP
+from postline.schemas import TWEETS
 from postline.session import fresh_dir
 from postline.sources.tables import read_table
-from postline.sources.versioned import BatchAppendTable, literal_row
+from postline.sources.versioned import AppendLog, BatchAppendTable
 
 CAPTURE_LEDGER = StructType(
     [
@@ -32,17 +31,19 @@ CAPTURE_LEDGER = StructType(
         StructField("lo", LongType()),
     ]
 )
+# Rows as published: the post, the topic and the Avro message.
+PUBLISHED = StructType(TWEETS.fields + [StructField("topic", StringType()), StructField("value", BinaryType())])
 
 
 class CaptureState:
-    """The capture ledger of one folder."""
+    """The capture log of one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.ledger = BatchAppendTable(spark, path)
+        self.ledger = AppendLog(spark, path, CAPTURE_LEDGER)
 
     def seed(self, state: DataFrame) -> None:
-        """Start the ledger from a stored state table (connector, table_name, last_id, committed_at)."""
+        """Start the log from a stored state table (connector, table_name, last_id, committed_at)."""
         rows = state.select(
             "connector",
             "table_name",
@@ -52,18 +53,44 @@ class CaptureState:
             F.lit("committed").alias("status"),
             F.lit(None).cast("long").alias("lo"),
         )
-        self.ledger.write(rows, 1)
+        self.ledger.append(rows)
 
-    def latest(self, connector: str) -> dict | None:
-        rows = self.ledger.read(CAPTURE_LEDGER).where(F.col("connector") == connector)
-        row = rows.orderBy(F.desc("run"), F.desc(F.col("status") == "committed")).first()
+    def _entries(self, connector: str, table: str, status: str) -> DataFrame:
+        wanted = (F.col("connector") == connector) & (F.col("table_name") == table) & (F.col("status") == status)
+        return self.ledger.read().where(wanted)
+
+    def latest(self, connector: str = CP.CAPTURE_CONNECTOR, table: str = CP.CAPTURE_TABLE) -> dict | None:
+        """The last committed run, whose last_id is the capture point."""
+        row = self._entries(connector, table, "committed").orderBy(F.desc("run"), F.desc("committed_at")).first()
         return None if row is None else row.asDict()
 
+    def planned(self, connector: str, table: str) -> DataFrame:
+        """(run, last_id) of the runs still to be published."""
+        latest = self.latest(connector, table)
+        rows = self._entries(connector, table, "planned").where(F.col("run") > (latest["run"] if latest else 0))
+        return rows.groupBy("run").agg(F.max("last_id").alias("last_id"))
+
     def record(self, connector: str, table: str, run: int, status: str, lo: int | None, last_id: int | None) -> None:
-        """Append one ledger entry; a run's planned and committed entries have partitions of their own."""
-        now = dt.datetime.now(dt.timezone.utc)
-        row = literal_row(self.spark, CAPTURE_LEDGER, (connector, table, last_id, now, run, status, lo))
-        self.ledger.write(row, 2 * run + (1 if status == "committed" else 0))
+        self.ledger.append_row(connector, table, last_id, dt.datetime.now(dt.timezone.utc), run, status, lo)
+
+
+def _publish_planned(
+    spark: SparkSession, tweets: DataFrame, state: CaptureState, topic_path: str, connector: str, table: str
+) -> int | None:
+    """Publish the planned runs in order, storing the point after each; returns the last run, if any."""
+    latest, run = state.latest(connector, table), None
+    point = latest["last_id"] if latest else None
+    topic = BatchAppendTable(spark, topic_path)
+    for run, last_id in state.planned(connector, table).orderBy("run").toLocalIterator():
+        records = CP.capture_records(CP.capture_range(tweets, point, last_id), CP.topic_name(table))
+        topic.write(records, run, _writer(connector, table))
+        state.record(connector, table, run, "committed", point, last_id)
+        point = last_id
+    return run
+
+
+def _writer(connector: str, table: str) -> str:
+    return f"{connector}/{table}"
 
 
 def capture_increment(
@@ -76,20 +103,14 @@ def capture_increment(
 ) -> int | None:
     """Publish the rows above the capture point (up to the table's maximum id when the run starts)
     to the topic folder; returns the run number, or None when there was nothing to publish."""
-    latest = state.latest(connector)
-    if latest is not None and latest["status"] == "planned":
-        run, lo, hi = latest["run"], latest["lo"], latest["last_id"]
-    else:
-        lo = None if latest is None else latest["last_id"]
-        hi = CP.capture_range(tweets, lo, None).agg(F.max("id")).first()[0]
-        if hi is None:
+    if state.planned(connector, table).isEmpty():
+        latest = state.latest(connector, table)
+        point = latest["last_id"] if latest else None
+        last_id = CP.capture_range(tweets, point, None).agg(F.max("id")).first()[0]
+        if last_id is None:
             return None
-        run = (latest["run"] + 1) if latest is not None else 1
-        state.record(connector, table, run, "planned", lo, hi)
-    records = CP.capture_records(CP.capture_range(tweets, lo, hi), CP.topic_name(table))
-    BatchAppendTable(spark, topic_path).write(records, run)
-    state.record(connector, table, run, "committed", lo, hi)
-    return run
+        state.record(connector, table, latest["run"] + 1 if latest else 1, "planned", point, last_id)
+    return _publish_planned(spark, tweets, state, topic_path, connector, table)
 
 
 def catch_up(
@@ -101,30 +122,37 @@ def catch_up(
     connector: str = CP.CAPTURE_CONNECTOR,
     table: str = CP.CAPTURE_TABLE,
 ) -> DataFrame:
-    """Catch the topic up in bounded rounds of `round_size` rows until no row is left.
+    """Catch the topic up with the table in bounded rounds of `round_size` rows until no row is left.
 
-    All rounds are planned in one distributed pass (each row's round follows from its rank above
-    the point); the rows are published with their round, and the point each round leaves behind is
-    stored in the ledger, one committed entry per round. Returns (id, round) of the published rows.
+    The rounds are planned in one distributed pass (each row's round follows from its rank above the
+    point) and published one after the other, each with its capture point stored before the next. A round
+    costs about half a second, so raise `round_size` for large backlogs. Returns (id, round) of the
+    published rows, where runs left over from an earlier start count as rounds.
     """
-    latest = state.latest(connector)
-    lo = None if latest is None else latest["last_id"]
-    first_run = ((latest["run"] + 1) if latest is not None else 1)
-    rows = CP.capture_range(tweets, lo, None)
-    rounds = CP.catch_up_rounds(rows.select("id"), round_size).checkpoint(eager=True)
-    published = CP.capture_records(rows, CP.topic_name(table)).join(rounds, "id")
-    BatchAppendTable(spark, topic_path).write(published, first_run)
-    points = CP.round_points(rounds).select(
-        F.lit(connector).alias("connector"),
-        F.lit(table).alias("table_name"),
-        F.col("last_id").cast("long"),
-        F.current_timestamp().alias("committed_at"),
-        (F.col("round") + first_run - 1).cast("long").alias("run"),
-        F.lit("committed").alias("status"),
-        F.lit(None).cast("long").alias("lo"),
+    latest = state.latest(connector, table)
+    first_run = latest["run"] + 1 if latest else 1
+    _publish_planned(spark, tweets, state, topic_path, connector, table)
+    while True:
+        latest = state.latest(connector, table)
+        rows = CP.capture_range(tweets, latest["last_id"] if latest else None, None)
+        if rows.isEmpty():
+            break
+        state.ledger.append(
+            CP.round_points(CP.catch_up_rounds(rows.select("id"), round_size)).select(
+                F.lit(connector).alias("connector"),
+                F.lit(table).alias("table_name"),
+                "last_id",
+                F.current_timestamp().alias("committed_at"),
+                (F.col("round") + (latest["run"] if latest else 0)).alias("run"),
+                F.lit("planned").alias("status"),
+                F.lit(None).cast("long").alias("lo"),
+            )
+        )
+        _publish_planned(spark, tweets, state, topic_path, connector, table)
+    published = BatchAppendTable(spark, topic_path).read(PUBLISHED, writer=_writer(connector, table), numbered=True)
+    return published.where(F.col("batch") >= first_run).select(
+        "id", (F.col("batch") - first_run + 1).cast("long").alias("round")
     )
-    state.ledger.write(points, 2 * first_run + 1)
-    return rounds
 
 
 # --- jobs over a folder of tables -------------------------------------------------------------
@@ -142,10 +170,7 @@ def incremental_capture(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "capture")
     tweets = read_table(spark, folder, "tweets")
     capture_increment(spark, tweets, _seeded_state(spark, folder, work), f"{work}/topic")
-    topic = BatchAppendTable(spark, f"{work}/topic")
-    return topic.read(StructType(tweets.schema.fields + [StructField("topic", StringType()), StructField("value", BinaryType())])).select(
-        "id", "text", "language", "source", "datetime", "topic", "value"
-    )
+    return BatchAppendTable(spark, f"{work}/topic").read(PUBLISHED)
 
 
 def capture_catch_up(spark: SparkSession, folder: str, round_size: int = CP.ROUND_SIZE) -> DataFrame:

@@ -15,10 +15,11 @@ from postline.operators.language_guess import holdout_report
 from postline.operators.language_guess import language_guess as _language_guess
 from postline.plans.capture import CaptureState, capture_increment
 from postline.plans.ingest import IngestPaths, ingest_csv
+from postline.plans.topics import upsert_word_counts
 from postline.session import fresh_dir
 from postline.sources.posts_table import PostsTable
 from postline.sources.sink_tables import create_sink_tables as _create_sink_tables
-from postline.sources.sink_tables import describe_tables
+from postline.sources.sink_tables import describe_tables, sink_tables
 from postline.sources.tables import read_table
 from postline.sources.versioned import BatchAppendTable
 
@@ -30,8 +31,9 @@ def create_sink_tables(spark: SparkSession, folder: str) -> DataFrame:
     word-count tables already hold the stored rows; only the absent counts table is created.
     Returns each table's columns and row count."""
     warehouse = fresh_dir(spark, "warehouse")
-    read_table(spark, folder, "tweets").write.parquet(f"{warehouse}/tweets")
-    read_table(spark, folder, "word_count_state").write.parquet(f"{warehouse}/word_count")
+    tables = sink_tables(spark, warehouse)
+    tables["tweets"].append(read_table(spark, folder, "tweets"))
+    tables["word_count"].write(read_table(spark, folder, "word_count_state"))
     _create_sink_tables(spark, warehouse)
     return describe_tables(spark, warehouse)
 
@@ -90,13 +92,17 @@ def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     leaderboard = C.language_counts(distinct.where(F.col("language").isNotNull()).select("id", "language"))
     # Word-count messages are published to their topic; the sink reads the topic, as it would in
     # production.
-    word_count_topic = BatchAppendTable(spark, f"{work}/word_count")
+    word_count_topic = BatchAppendTable(spark, f"{work}/word_count_topic")
     word_count_topic.write(_word_count_log(WC.word_count_messages(distinct)), 0)
-    table = WC.word_count_sink(read_table(spark, folder, "word_count_state"), word_count_topic.read())
+    tables = sink_tables(spark, work)
+    tables["counts"].write(leaderboard)
+    upsert_word_counts(
+        spark, read_table(spark, folder, "word_count_state"), word_count_topic.read(), f"{work}/word_count", f"{work}/rejects"
+    )
 
-    language = PN.language_panel(table.select("language", "words", "created_at"))
+    language = PN.language_panel(tables["word_count"].read())
     source = PN.source_panel(posts)
-    board = leaderboard.select(
+    board = tables["counts"].read().select(
         F.row_number().over(_by_count()).cast("int").alias("position"),
         F.lit(None).cast("timestamp").alias("time"),
         F.col("count").cast("double").alias("value"),

@@ -99,25 +99,25 @@ def word_count_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_word_counts(
-    spark: SparkSession, state: DataFrame, log: DataFrame, table_path: str, quarantine_path: str, batch: int = 0
+    spark: SparkSession, state: DataFrame, log: DataFrame, table_path: str, quarantine_path: str, batch: int | None = None
 ) -> None:
     """Upsert a batch of word-count records into the word-count table at `table_path` (seeded from
-    `state` when it does not exist yet) as version `batch`, and quarantine the invalid records.
-    The table keeps each row's record position, so an older record never overwrites a newer one
-    and running the same batch again changes nothing."""
-    from postline.streaming.word_counts import WORD_COUNT_TABLE, seed_word_count_table
+    `state` while it holds no rows), and quarantine the invalid records. The table keeps each row's
+    record position, so an older record never overwrites a newer one. Every call is a new batch;
+    give its number `batch` to have a repeated call change nothing."""
+    from postline.streaming.word_counts import seed_word_count_table
 
     table = seed_word_count_table(spark, table_path, state)
     records = WC.word_count_log_records(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = records.where(F.col("reason").isNull())
         merged = upsert_latest(
-            table.read(before=batch), WC.as_sink_updates(valid), ["language"], ["words", "created_at"], WC.POSITION_COLS
+            table.read(), WC.as_sink_updates(valid), ["language"], ["words", "created_at"], WC.POSITION_COLS
         )
-        VersionedTable(spark, table_path, WORD_COUNT_TABLE).write(merged, batch)
         BatchAppendTable(spark, quarantine_path).write(
             records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), batch
         )
+        table.write(merged, batch)
     finally:
         records.unpersist()
 

@@ -1,5 +1,8 @@
 """Landed CSV files read into records: (file_name, record_no, fields).
 
+Files held as rows of a table are split whole by `split_csv_files`, with every field and blank record. For
+files in a folder, `read_landed_csv` and the stream use Spark's own reader, which keeps less:
+
 Files are read with Spark's CSV source in multi-line mode: quoted fields may hold commas, doubled
 quotes and line breaks, and a backslash is an ordinary character. The schema has the twelve
 columns ingest needs plus the malformed-record column, which Spark fills with the raw record text
@@ -15,11 +18,18 @@ header is record 0.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postline.operators.ingest import MIN_FIELDS
+from postline.schemas import CSV_RECORDS
 
 _RAW = "_raw_record"
 SCHEMA = StructType([StructField(f"_c{i}", StringType()) for i in range(MIN_FIELDS)] + [StructField(_RAW, StringType())])
@@ -69,3 +79,26 @@ def landed_csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def records_of_batch(batch: DataFrame) -> DataFrame:
     """Records (file_name, record_no, fields) of one micro-batch of `landed_csv_stream`."""
     return records_of(batch, F.col("_file"))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("file_name", pa.string()), ("record_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            text = (content.as_py() or b"").decode("utf-8", "replace").replace("\r\n", "\n").replace("\r", "\n")
+            records = []
+            for number, fields in enumerate(csv.reader(io.StringIO(text))):
+                records.append({"file_name": name, "record_no": number, "fields": fields})
+                if len(records) == 5000:
+                    yield pa.RecordBatch.from_pylist(records, schema)
+                    records = []
+            yield pa.RecordBatch.from_pylist(records, schema)
+
+
+def split_csv_files(files: DataFrame) -> DataFrame:
+    """Records of CSV files given as rows (file_name, content as UTF-8 bytes), line ends turned into LF.
+
+    A blank line is a record without fields. Every file is split by one task, as quoted line breaks demand.
+    """
+    return files.select("file_name", "content").mapInArrow(_split, CSV_RECORDS)

@@ -1,20 +1,34 @@
-"""Small keyed tables kept as numbered, immutable snapshots.
+"""Tables written by jobs that may be stopped, restarted and replayed.
 
-A Parquet folder cannot be overwritten while it is being read, and a streaming batch may run twice
-after a failure. Each write therefore goes to its own `version=<n>` partition, computed only from
-earlier versions, and is appended once: a version that is already committed is left as it is, so
-rerunning batch n changes nothing and nothing is ever deleted. Readers take the highest version. This suits tables with one row per language, source
-or connector; large append-only outputs use `BatchAppendTable` instead.
+Every write goes to a folder of its own (`write=<name>`) and belongs to the table only once the table's
+`_commits` log names it. A write that was cut short is therefore never read, and is simply done again.
+A write is known by its writer (a job, or the id of a streaming query) and its batch (a run or trigger
+number), so jobs can share a table. A batch that is already committed is run again on replay, because a
+stateful stream must compute its state, but its rows are not stored twice. Nothing is ever deleted.
+
+Writers to one table take turns: two writes to a keyed table at the same time would both start from the
+same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-VERSION = "version"
+JOB = "job"
+COMMITS = StructType(
+    [
+        StructField("writer", StringType()),
+        StructField("batch", LongType()),
+        StructField("write", StringType()),
+        StructField("version", LongType()),
+        StructField("noted", LongType()),
+    ]
+)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,80 +43,32 @@ def literal_row(spark: SparkSession, schema: StructType, values: tuple) -> DataF
     )
 
 
-class VersionedTable:
+class AppendLog:
+    """A log of few, small rows. Each append is one file, which readers see whole or not at all."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).coalesce(1).write.mode("append").parquet(self.path)
+
+    def append_row(self, *values) -> None:
+        self.append(literal_row(self.spark, self.schema, values))
+
+    def read(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            return None
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        if before is not None:
-            df = df.where(F.col(VERSION) < before)
-        return df.agg(F.max(VERSION)).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Rows of the highest version (below `before` when given); empty when there is none.
-
-        A stream writes one version per trigger, so the version just below `before` is read
-        directly when it exists, without listing every version ever written.
-        """
-        if before is not None:
-            try:
-                previous = self.spark.read.parquet(f"{self.path}/{VERSION}={before - 1}")
-                return previous.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-            except AnalysisException:
-                pass
-        version = self.latest_version(before)
-        if version is None:
             return empty_frame(self.spark, self.schema)
-        df = self._all()
-        return df.where(F.col(VERSION) == version).select(*[F.col(f.name) for f in self.schema.fields])
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Store `df` as version `version`, unless that version is already committed."""
-        if _partition_exists(self.spark, self.path, VERSION, version):
-            return
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            VERSION, F.lit(version).cast("long")
-        )
-        out.coalesce(1).write.mode("append").partitionBy(VERSION).parquet(self.path)
-
 
-def _partition_exists(spark: SparkSession, path: str, column: str, value: int) -> bool:
-    # Spark commits a partition's files together, so a readable partition is a committed one.
-    try:
-        spark.read.parquet(f"{path}/{column}={value}")
-        return True
-    except AnalysisException:
-        return False
-
-
-class BatchAppendTable:
-    """An append-only table written one batch at a time, each batch to its own `batch=<n>` partition.
-
-    A batch is appended once: writing batch n again after it was committed (a retry, a replayed
-    streaming trigger) changes nothing, so rows are never duplicated and nothing is deleted.
-    """
-
-    BATCH = "batch"
 
+class _CommittedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def write(self, df: DataFrame, batch: int) -> None:
-        if _partition_exists(self.spark, self.path, self.BATCH, batch):
-            return
-        df.withColumn(self.BATCH, F.lit(batch).cast("long")).write.mode("append").partitionBy(self.BATCH).parquet(self.path)
+        self.commits = AppendLog(spark, f"{path}/_commits", COMMITS)
 
     def exists(self) -> bool:
         try:
@@ -111,18 +77,95 @@ class BatchAppendTable:
         except AnalysisException:
             return False
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All rows of all batches (the batch column dropped); empty with `schema` when none."""
+    def last_batch(self, writer: str = JOB) -> int | None:
+        return self.commits.read().where(F.col("writer") == writer).agg(F.max("batch")).first()[0]
+
+    def committed(self, batch: int, writer: str = JOB) -> bool:
+        return not self.commits.read().where((F.col("writer") == writer) & (F.col("batch") == batch)).isEmpty()
+
+    def _write(self, df: DataFrame, batch: int | None, writer: str, version: int | None, note: Column | None) -> None:
+        if batch is None:
+            last = self.last_batch(writer)
+            batch = 0 if last is None else last + 1
+        elif self.committed(batch, writer):
+            df.write.format("noop").mode("overwrite").save()
+            return
+        name = f"w{uuid.uuid4().hex}"
+        folder = f"{self.path}/write={name}"
+        df.write.parquet(folder)
+        noted = None if note is None else self.spark.read.schema(df.schema).parquet(folder).agg(note).first()[0]
+        self.commits.append_row(writer, batch, name, version, noted)
+
+
+class VersionedTable(_CommittedTable):
+    """A small keyed table: each write replaces all rows, and every earlier version is kept.
+
+    This suits tables with one row per language, source or connector.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def _latest(self, writer: str | None = None):
+        commits = self.commits.read()
+        if writer is not None:
+            commits = commits.where(F.col("writer") == writer)
+        return commits.orderBy(F.desc("version"), "write").first()
+
+    def latest_version(self) -> int | None:
+        latest = self._latest()
+        return None if latest is None else latest["version"]
+
+    def read(self, writer: str | None = None) -> DataFrame:
+        """Rows of the latest version (of the latest by `writer`, when given); empty when there is none."""
+        latest = self._latest(writer)
+        if latest is None:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/write={latest['write']}")
+
+    def write(self, df: DataFrame, batch: int | None = None, writer: str = JOB) -> None:
+        """Store `df` as the next version, unless `writer` has committed `batch`. Without a batch number
+        every call is a new batch."""
+        version = self.latest_version()
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).coalesce(1)
+        self._write(rows, batch, writer, 0 if version is None else version + 1, None)
+
+
+class BatchAppendTable(_CommittedTable):
+    """An append-only table of any size, written one batch at a time."""
+
+    def write(self, df: DataFrame, batch: int | None = None, writer: str = JOB, note: Column | None = None) -> None:
+        """Append `df` as `batch` of `writer`, unless that batch is committed. Without a batch number every
+        call is a new batch. `note` is an aggregate of the stored rows (a long) to keep with the commit."""
+        self._write(df, batch, writer, None, note)
+
+    def noted(self) -> int | None:
+        """The greatest value noted with any commit."""
+        return self.commits.read().agg(F.max("noted")).first()[0]
+
+    def read(
+        self, schema: StructType | None = None, batch: int | None = None, writer: str | None = None, numbered: bool = False
+    ) -> DataFrame:
+        """Rows of all committed batches, or of one writer or batch; empty with `schema` when there are none.
+        With `numbered`, rows carry the number of their batch as `batch`."""
+        commits = self.commits.read()
+        if writer is not None:
+            commits = commits.where(F.col("writer") == writer)
+        if batch is not None:
+            commits = commits.where(F.col("batch") == batch)
+        commits = commits.groupBy("writer", "batch").agg(F.min("write").alias("write"))
         try:
-            return self.spark.read.parquet(self.path).drop(self.BATCH)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            rows = reader.parquet(self.path)
         except AnalysisException:
             if schema is None:
                 raise
-            return empty_frame(self.spark, schema)
+            rows = empty_frame(self.spark, schema).withColumn("write", F.lit(""))
+        if numbered:
+            return rows.join(commits.select("write", "batch"), "write").drop("write")
+        return rows.join(commits, "write", "left_semi").drop("write")
 
     def batches(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self.path).select(self.BATCH).distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r[0] for r in rows)
+        """Numbers of the committed batches."""
+        return sorted(r[0] for r in self.commits.read().select("batch").distinct().collect())

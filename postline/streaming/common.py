@@ -22,14 +22,18 @@ def quarantine(bad: DataFrame, path: str, checkpoint: str, trigger: dict, name:
     return writer.outputMode("append").trigger(**trigger).start()
 
 
-def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def each_batch(handler: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a micro-batch handler so the batch is computed once even when the handler reads it
-    several times, and released afterwards."""
+    several times, and released afterwards.
+
+    The handler also gets the id of its streaming query. It stays the same over restarts and is new with a
+    new checkpoint, so with the trigger number it names a write for good."""
 
     def run(batch: DataFrame, epoch: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            handler(batch, epoch)
+            writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handler(batch, epoch, writer)
         finally:
             batch.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from postline.functions.times import parse_time, utc_hour
 from postline.operators.changelog import count_topic_records
@@ -23,6 +23,10 @@ from postline.sources.versioned import BatchAppendTable, VersionedTable
 from postline.streaming.common import AVAILABLE_NOW, each_batch, quarantine
 
 COUNTS = StructType([StructField("language", StringType()), StructField("count", LongType())])
+CHANGELOG = StructType([StructField("id", LongType()), *COUNTS.fields])
+COUNT_MESSAGES = StructType(
+    [StructField("id", LongType()), StructField("key", BinaryType()), StructField("value", BinaryType())]
+)
 TOTAL = StructType([StructField("total", LongType())])
 HOURLY = StructType(
     [StructField("hour", TimestampType()), StructField("language", StringType()), StructField("count", LongType())]
@@ -53,10 +57,10 @@ def language_counts_stream(
     counts = good.select("id", "language").dropDuplicates(["id"]).groupBy("language").count()
     table = VersionedTable(spark, counts_path, COUNTS)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
+    def upsert(batch: DataFrame, epoch: int, writer: str) -> None:
         passing = batch.where(F.col("count") > threshold).select("language", "count")
-        merged = table.read(before=epoch).unionByName(passing).groupBy("language").agg(F.max("count").alias("count"))
-        table.write(merged, epoch)
+        merged = table.read().unionByName(passing).groupBy("language").agg(F.max("count").alias("count"))
+        table.write(merged, epoch, writer)
 
     main = (
         counts.writeStream.outputMode("update")
@@ -83,7 +87,8 @@ def count_changelog_stream(
 
     Each trigger numbers its new posts within their language in id order (spread over id ranges),
     adds the counts reached in earlier triggers, appends the changelog rows as its own batch and
-    stores the new counts as a new version; a replayed trigger rewrites the same rows. With
+    stores the new counts as a new version; a replayed trigger adds nothing twice, and a new
+    checkpoint, which reads the topic from its start, counts from zero. With
     `topic_path`, the changelog is also published there as keyed Avro count messages.
     """
     good, bad = _split(records)
@@ -92,8 +97,8 @@ def count_changelog_stream(
     out = BatchAppendTable(spark, changelog_path)
     topic = BatchAppendTable(spark, topic_path) if topic_path else None
 
-    def emit(batch: DataFrame, epoch: int) -> None:
-        before = counts.read(before=epoch).withColumnRenamed("count", "_before")
+    def emit(batch: DataFrame, epoch: int, writer: str) -> None:
+        before = counts.read(writer).withColumnRenamed("count", "_before")
         bucket = range_bucket(batch, "id")
         ranked = rank_within(batch, ["language"], ["id"], bucket, out="_n")
         numbered = ranked.join(before, "language", "left").withColumn(
@@ -102,15 +107,15 @@ def count_changelog_stream(
         changelog = numbered.select(
             "id", "language", F.when(F.col("_n") > threshold, F.col("_n")).cast("long").alias("count")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        out.write(changelog, epoch)
+        out.write(changelog, epoch, writer)
         if topic is not None:
-            topic.write(count_topic_records(changelog).withColumn("topic", F.lit("counts")), epoch)
+            topic.write(count_topic_records(changelog).withColumn("topic", F.lit("counts")), epoch, writer)
         changelog.unpersist()
         added = batch.groupBy("language").agg(F.count(F.lit(1)).alias("_added"))
         merged = before.join(added, "language", "full").select(
             "language", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count")
         )
-        counts.write(merged, epoch)
+        counts.write(merged, epoch, writer)
 
     main = (
         posts.writeStream.foreachBatch(each_batch(emit))
@@ -130,7 +135,7 @@ def tweet_total_stream(
     table = VersionedTable(spark, total_path, TOTAL)
     q = (
         total.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, epoch: table.write(batch, epoch))
+        .foreachBatch(each_batch(table.write))
         .option("checkpointLocation", f"{checkpoint}/total")
         .trigger(**trigger)
         .start()
@@ -151,11 +156,11 @@ def hourly_language_counts_stream(
     hourly = posts.select(utc_hour(parse_time("datetime")).alias("hour"), "language").where(
         F.col("hour").isNotNull() & F.col("language").isNotNull()
     )
-    counts = hourly.groupBy("hour", "language").count()
+    counts = hourly.groupBy("hour", "language").count().select("hour", "language", "count")
     table = BatchAppendTable(spark, counts_path)
     q = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: table.write(batch.select("hour", "language", "count"), epoch))
+        .foreachBatch(each_batch(table.write))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(**trigger)
         .start()

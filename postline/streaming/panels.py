@@ -10,7 +10,7 @@ from postline.functions.times import parse_time
 from postline.operators.panels import SOURCE_PANEL_SIZE
 from postline.operators.ranking import with_position
 from postline.sources.versioned import VersionedTable
-from postline.streaming.common import EVERY_FIVE_SECONDS
+from postline.streaming.common import EVERY_FIVE_SECONDS, each_batch
 from postline.streaming.word_counts import PANEL
 
 
@@ -29,14 +29,14 @@ def source_panel_stream(
     )
     table = VersionedTable(spark, panel_path, PANEL)
 
-    def refresh(batch: DataFrame, epoch: int) -> None:
+    def refresh(batch: DataFrame, epoch: int, writer: str) -> None:
         busiest = batch.orderBy(F.desc("value"), F.asc_nulls_last("source")).limit(k)
         placed = with_position(busiest, [F.asc_nulls_last("time"), F.asc_nulls_last("source")])
-        table.write(placed.select("position", "time", "value", F.col("source").alias("metric")), epoch)
+        table.write(placed.select("position", "time", "value", F.col("source").alias("metric")), epoch, writer)
 
     return (
         grouped.writeStream.outputMode("complete")
-        .foreachBatch(refresh)
+        .foreachBatch(each_batch(refresh))
         .option("checkpointLocation", f"{checkpoint}/source_panel")
         .trigger(**trigger)
         .start()

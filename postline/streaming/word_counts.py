@@ -40,8 +40,8 @@ PANEL = StructType(
         StructField("metric", StringType()),
     ]
 )
-# The version holding the table the sink starts from.
-SEED_VERSION = -1
+# Names the write of the rows the sink starts from.
+SEED = "seed"
 
 
 def word_count_messages_stream(
@@ -73,10 +73,10 @@ def word_count_messages_stream(
 
 
 def seed_word_count_table(spark: SparkSession, table_path: str, state: DataFrame) -> VersionedTable:
-    """Start the word-count table from stored rows, unless it already exists."""
+    """Start the word-count table from stored rows, unless it already holds rows."""
     table = VersionedTable(spark, table_path, WORD_COUNT_TABLE)
-    if table.latest_version() is None:
-        table.write(as_sink_table(state), SEED_VERSION)
+    if table.read().isEmpty():
+        table.write(as_sink_table(state), writer=SEED)
     return table
 
 
@@ -97,20 +97,22 @@ def word_count_sink_stream(
     panel = VersionedTable(spark, panel_path, PANEL) if panel_path else None
     rejects = BatchAppendTable(spark, quarantine_path)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
+    def upsert(batch: DataFrame, epoch: int, writer: str) -> None:
         # Envelopes are parsed once for the upsert and the quarantine.
         records = word_count_log_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = records.where(F.col("reason").isNull())
             merged = upsert_latest(
-                table.read(before=epoch), as_sink_updates(valid), ["language"], ["words", "created_at"], POSITION_COLS
+                table.read(), as_sink_updates(valid), ["language"], ["words", "created_at"], POSITION_COLS
             )
-            table.write(merged, epoch)
-            rejects.write(records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), epoch)
+            rejects.write(
+                records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), epoch, writer
+            )
+            table.write(merged, epoch, writer)
         finally:
             records.unpersist()
         if panel is not None:
-            panel.write(language_panel(table.read(before=epoch + 1)), epoch)
+            panel.write(language_panel(table.read()), epoch, writer)
 
     q = (
         log.writeStream.foreachBatch(each_batch(upsert))

@@ -340,3 +340,20 @@ def test_word_count_record_matches_python_json(spark, records):
     df = spark.createDataFrame(records, "key binary, value binary")
     got = [r[0] for r in df.select(word_count_record("key", "value")["reason"]).collect()]
     assert got == [expected(k, v) for k, v in records]
+
+
+def test_json_must_end_with_its_object_and_may_repeat_keys(spark):
+    from postline.operators.ingest import parsed_feed
+
+    # Feed payloads made up for the test.
+    payloads = {
+        '{"text":"a"} x': "not_json",
+        '{"text":"a"},"end-of-text"': "not_json",
+        '{"text":"a"}]': "not_json",
+        '{"text":"a"}{}': "not_json",
+        ' {"text":"a","text":"b"} ': None,
+    }
+    rows = spark.createDataFrame([(1, "c", p) for p in payloads], "timetoken long, channel string, payload string")
+    got = {r.payload: (r._p.reason, r._p.text) for r in parsed_feed(rows).collect()}
+    assert {p: reason for p, (reason, _) in got.items()} == payloads
+    assert got[' {"text":"a","text":"b"} '][1] == "b"

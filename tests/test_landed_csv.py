@@ -59,5 +59,34 @@ def test_raw_csv_files_stream_into_the_posts_table(spark, scratch):
     csv_file_ingest_stream(spark, landing, paths, f"{scratch}/ck").awaitTermination()
     rows = PostsTable(spark, paths.table).read().orderBy("id").collect()
     assert [(r.id, r.text, r.language, r.source) for r in rows] == [
-        (1, "one", "en", "web"), (2, "two", "Unknown", "Unknown"), (2**32 + 1, "th\nree", "fr", "ipad")
+        (1, "one", "en", "web"), (2, "two", "Unknown", "Unknown"), (3, "th\nree", "fr", "ipad")
     ]
+
+
+def test_whole_csv_files_keep_every_field_and_blank_record(spark):
+    from postline.sources.landed_csv import split_csv_files
+
+    # Made-up files: a quoted comma, quote and CRLF, a quote inside a plain field, a blank line, 13 fields.
+    content = b'h0,h1\r\n1,"a, ""q""\r\nb"\r\n\r\n x"y ,\\\r\n' + b",".join(b"%d" % i for i in range(13))
+    files = spark.createDataFrame([("a.csv", content), ("b.csv", b""), ("c.csv", None)], "file_name string, content binary")
+    got = [(r.file_name, r.record_no, r.fields) for r in split_csv_files(files).orderBy("record_no").collect()]
+    assert got == [
+        ("a.csv", 0, ["h0", "h1"]),
+        ("a.csv", 1, ["1", 'a, "q"\nb']),
+        ("a.csv", 2, []),
+        ("a.csv", 3, [' x"y ', "\\"]),
+        ("a.csv", 4, [str(i) for i in range(13)]),
+    ]
+
+
+def test_csv_files_read_as_their_stored_records(spark, data_dir):
+    from postline.plans.ingest import csv_file_ingest
+    from postline.sources.landed_csv import split_csv_files
+    from postline.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    stored = read_table(spark, folder, "feed_records")
+    assert I.csv_differences(split_csv_files(read_table(spark, folder, "landed_csv")), stored).count() == 0
+    rows = csv_file_ingest(spark, folder).orderBy("id").collect()
+    accepted = sorted((r.file_name, r.record_no) for r in I.csv_rows(stored).collect())
+    assert [(r.file_name, r.record_no) for r in rows] == accepted

@@ -195,7 +195,7 @@ def test_series_current(spark, folder):
 def test_word_count_upsert_job_is_idempotent_and_keeps_newer_rows(spark, data_dir, scratch):
     from postline.plans.topics import upsert_word_counts
     from postline.sources.tables import read_table
-    from postline.sources.versioned import VersionedTable
+    from postline.sources.versioned import BatchAppendTable, VersionedTable
     from postline.streaming.word_counts import WORD_COUNT_TABLE
 
     folder = f"{data_dir}/odd"
@@ -211,4 +211,4 @@ def test_word_count_upsert_job_is_idempotent_and_keeps_newer_rows(spark, data_di
     want = [(lang, w, c) for lang, (w, c) in brute.word_count_table(folder).items()]
     assert_same_rows([t[:3] for t in first], want)
     rejected = sum(1 for r in brute.word_count_records(folder) if r["reason"])
-    assert spark.read.parquet(quarantine).where("batch = 0").count() == rejected
+    assert BatchAppendTable(spark, quarantine).read(batch=0).count() == rejected
