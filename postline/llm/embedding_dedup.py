@@ -87,10 +87,13 @@ def _traverse(a, b, nodes_a, nodes_b, rows_a, rows_b, level, threshold):
     single_a, single_b = (np.array([len(r) == 1 for r in own]) for own in (in_a, in_b))
     for at in range(0, len(top_a), 512):
         part = slice(at, at + 512)
-        # The bound on the distance as one on the cosine.
-        bound = np.minimum(near + reach_a[part, None] + reach_b[None, :], 2.0)
-        x, y = np.nonzero(a[top_a[part]] @ b[top_b].T >= 1 - bound**2 / 2)
-        x += at
+        # Bounds on the distance, as ones on the cosine: the widest nodes' for all pairs, then each pair's own.
+        cosine = a[top_a[part]] @ b[top_b].T
+        widest = min(near + reach_a[part].max() + reach_b.max(), 2.0)
+        x, y = np.divmod(np.flatnonzero(cosine >= 1 - widest**2 / 2), len(top_b))
+        bound = np.minimum(near + reach_a[part][x] + reach_b[y], 2.0)
+        close = cosine[x, y] >= 1 - bound**2 / 2
+        x, y = x[close] + at, y[close]
         leaf = single_a[x] & single_b[y]
         one, other = top_a[x[leaf]], top_b[y[leaf]]
         linked = np.einsum("nd,nd->n", a[one], b[other]) >= threshold
