@@ -124,32 +124,41 @@ def catch_up(
 ) -> DataFrame:
     """Catch the topic up with the table in bounded rounds of `round_size` rows until no row is left.
 
-    The rounds are planned in one distributed pass (each row's round follows from its rank above the
-    point) and published one after the other, each with its capture point stored before the next. A round
-    costs about half a second, so raise `round_size` for large backlogs. Returns (id, round) of the
+    The rounds are planned and their records prepared in one distributed pass (each row's round follows
+    from its rank above the point). They are then published one after the other, each with its capture point
+    stored before the next. That takes two small writes a round, so raise `round_size` for large backlogs.
+    Returns (id, round) of the
     published rows, where runs left over from an earlier start count as rounds.
     """
     latest = state.latest(connector, table)
     first_run = latest["run"] + 1 if latest else 1
+    topic, writer = BatchAppendTable(spark, topic_path), _writer(connector, table)
     _publish_planned(spark, tweets, state, topic_path, connector, table)
     while True:
         latest = state.latest(connector, table)
-        rows = CP.capture_range(tweets, latest["last_id"] if latest else None, None)
+        point, done = (latest["last_id"], latest["run"]) if latest else (None, 0)
+        rows = CP.capture_range(tweets, point, None)
         if rows.isEmpty():
             break
+        rounds = CP.catch_up_rounds(rows.select("id"), round_size).checkpoint()
         state.ledger.append(
-            CP.round_points(CP.catch_up_rounds(rows.select("id"), round_size)).select(
+            CP.round_points(rounds).select(
                 F.lit(connector).alias("connector"),
                 F.lit(table).alias("table_name"),
                 "last_id",
                 F.current_timestamp().alias("committed_at"),
-                (F.col("round") + (latest["run"] if latest else 0)).alias("run"),
+                (F.col("round") + done).alias("run"),
                 F.lit("planned").alias("status"),
                 F.lit(None).cast("long").alias("lo"),
             )
         )
-        _publish_planned(spark, tweets, state, topic_path, connector, table)
-    published = BatchAppendTable(spark, topic_path).read(PUBLISHED, writer=_writer(connector, table), numbered=True)
+        records = CP.capture_records(rows, CP.topic_name(table)).join(rounds, "id")
+        prepared = topic.prepare(records, F.col("round") + done)
+        for run, last_id in state.planned(connector, table).orderBy("run").toLocalIterator():
+            topic.commit(prepared, run, writer)
+            state.record(connector, table, run, "committed", point, last_id)
+            point = last_id
+    published = topic.read(PUBLISHED, writer=writer, numbered=True)
     return published.where(F.col("batch") >= first_run).select(
         "id", (F.col("batch") - first_run + 1).cast("long").alias("round")
     )

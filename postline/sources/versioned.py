@@ -140,6 +140,17 @@ class BatchAppendTable(_CommittedTable):
         call is a new batch. `note` is an aggregate of the stored rows (a long) to keep with the commit."""
         self._write(df, batch, writer, None, note)
 
+    def prepare(self, df: DataFrame, batch: Column) -> str:
+        """Store the rows of many batches in one pass; `commit` then adds them to the table batch by batch.
+        Returns the name to commit them by."""
+        name = f"w{uuid.uuid4().hex}"
+        rows = df.withColumn("write", F.concat_ws("-", F.lit(name), batch))
+        rows.repartition("write").write.mode("append").partitionBy("write").parquet(self.path)
+        return name
+
+    def commit(self, name: str, batch: int, writer: str = JOB) -> None:
+        self.commits.append_row(writer, batch, f"{name}-{batch}", None, None)
+
     def noted(self) -> int | None:
         """The greatest value noted with any commit."""
         return self.commits.read().agg(F.max("noted")).first()[0]
