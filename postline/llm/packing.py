@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left, insort
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from postline.llm.ranks import Plan, ranked
 
 CACHED_WORDS = 600_000
+IDLE_SECONDS = 5
 _CLOSING = ",.;:!?#$%&*|)"
 
 
@@ -48,14 +51,27 @@ class _Words(dict):
         return ids
 
 
-def _known_words(definition: str) -> _Words:
-    """The words that this worker process knows, kept from one task to the next."""
+@contextmanager
+def _known_words(definition: str):
+    """The words that this worker process knows, kept from one task to the next.
+
+    If no task needs them for `IDLE_SECONDS` they are forgotten, so that later jobs have the memory.
+    """
     from tokenizers import Tokenizer
 
-    kept = sys.modules.setdefault("postline_known_words", ModuleType("postline_known_words"))
-    if getattr(kept, "definition", None) != definition:
-        kept.definition, kept.words = definition, _Words(Tokenizer.from_str(definition))
-    return kept.words
+    process = sys.modules.setdefault("postline_known_words", ModuleType("postline_known_words"))
+    known = getattr(process, "known", None)
+    if known:
+        process.forget.cancel()
+    if not known or known[0] != definition:
+        known = definition, _Words(Tokenizer.from_str(definition))
+    try:
+        yield known[1]
+    finally:
+        process.known = known
+        process.forget = Timer(IDLE_SECONDS, setattr, (process, "known", None))
+        process.forget.daemon = True
+        process.forget.start()
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -68,20 +84,21 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, e
     definition = Path(tokenizer_file).read_text()
 
     def pieces(batches):
-        words, end = _known_words(definition), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            rows, size = [], 0
-            for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = b"".join(map(words.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start : start + 4 * capacity]
-                    rows.append((key, start // (4 * capacity), start // 4, len(piece) // 4, piece))
-                size += len(ids)
-                if size > 1 << 24:
+        end = np.array([end_id], dtype="<u4").tobytes()
+        with _known_words(definition) as words:
+            for batch in batches:
+                rows, size = [], 0
+                for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    ids = b"".join(map(words.__getitem__, (text.as_py() or "").replace("\n", " ").split(" "))) + end
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start : start + 4 * capacity]
+                        rows.append((key, start // (4 * capacity), start // 4, len(piece) // 4, piece))
+                    size += len(ids)
+                    if size > 1 << 22:
+                        yield to_batch(rows)
+                        rows, size = [], 0
+                if rows:
                     yield to_batch(rows)
-                    rows, size = [], 0
-            if rows:
-                yield to_batch(rows)
 
     def to_batch(rows):
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())

@@ -10,6 +10,8 @@ empty text has no sentence and scores 0.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,9 +108,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_D
     return fit_toxicity(*labelled_sample(documents, labels, "toxic", rows, SAMPLE_TEXT_BYTES))
 
 
-def _scores(texts: list[bytes | None], model: ToxicityModel) -> np.ndarray:
+def _scores(texts: Iterable[bytes | None], model: ToxicityModel) -> np.ndarray:
     out = []
-    for keys, data, bounds in hashing.text_blocks(texts, texts, hashing.LOWER_ASCII):
+    for keys, data, bounds in hashing.text_blocks(texts, itertools.count(), hashing.LOWER_ASCII):
         word, sentence, document, _, _ = _sentences(data, bounds)
         p = _sigmoid(model.bias + np.bincount(sentence, model.weights[word], len(document)))
         # A sentence without any telling word says nothing, however many of them a long text has.
@@ -122,7 +124,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(_scores(column.to_pylist(), model), pa.float64())
+        return pa.array(_scores((text.as_py() for text in column), model), pa.float64())
 
     return score(text.cast("binary"))
 
