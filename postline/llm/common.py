@@ -19,6 +19,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Hand rows to Python in batches of about `size` bytes at most, however long the texts are.
+
+    Executors that run many jobs keep the memory of their largest batches. The setting stays for the
+    session, as a DataFrame runs later than it is planned.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of a small table, removed by Spark when it is no longer used."""
     spark = df.sparkSession
