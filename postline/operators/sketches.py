@@ -28,10 +28,11 @@ def approx_distinct_sources_by_language(tweets: DataFrame, lg_k: int = SOURCES_L
 
 def approx_distinct_texts(tweets: DataFrame, lg_k: int = TEXTS_LG_K) -> DataFrame:
     """One row: estimate of distinct non-null texts and the exact number of rows."""
+    # The sketch ignores the empty text.
+    others = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("text", lg_k)), F.lit(0))
+    empty = F.coalesce(F.max((F.col("text") == "").cast("int")), F.lit(0))
     return tweets.agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("text", lg_k)), F.lit(0)).cast("double").alias(
-            "texts_estimate"
-        ),
+        (others + empty).cast("double").alias("texts_estimate"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -110,3 +110,9 @@ def test_batch_plans_of_column_functions_have_no_python(spark, data_dir):
     df = tweets.groupBy(normalize_field("language")).agg(F.sum(word_count("text")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_distinct_texts_count_the_empty_text(spark):
+    for texts, n in ((["a", "b", "", "", None], 3), ([None], 0), ([""], 1), ([], 0)):
+        row = S.approx_distinct_texts(spark.createDataFrame([(t,) for t in texts], "text string")).first()
+        assert (row.texts_estimate, row.rows) == (n, len(texts))
