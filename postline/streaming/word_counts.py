@@ -58,9 +58,10 @@ def word_count_messages_stream(
     decoded = decode_tweet_log(records)
     ready = F.col("text").isNotNull() & F.col("language").isNotNull() & F.col("datetime").isNotNull()
     reason = F.coalesce(F.col("status"), F.when(~ready, F.lit("null_field")))
-    good = decoded.where(reason.isNull()).select("id", "text", "language", "datetime").dropDuplicates(["id"])
+    good = decoded.where(reason.isNull()).select("id", "text", "language", "datetime")
     bad = decoded.where(reason.isNotNull()).select("topic", "partition", "offset", "timestamp", reason.alias("reason"))
-    messages = word_count_messages(good).withColumn("topic", F.lit("word_count"))
+    # Words are counted first, so no texts are shuffled to find repeated posts.
+    messages = word_count_messages(good).dropDuplicates(["seq"]).withColumn("topic", F.lit("word_count"))
     main = (
         messages.writeStream.format("parquet")
         .option("path", topic_path)
