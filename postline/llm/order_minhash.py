@@ -24,32 +24,49 @@ _DIGITS = 4
 _BYTE_VALUES = hashing.mix(np.arange(256, dtype=np.uint64), seed=9)
 
 
+def _occurrences(kmers: np.ndarray) -> np.ndarray:
+    """How often each k-mer occurred before."""
+    number = np.zeros(len(kmers), dtype=np.uint64)
+    ordered = np.sort(kmers)
+    # Only k-mers that begin like a repeated one are put in order with their positions.
+    begins = np.zeros(1 << 16, dtype=bool)
+    begins[ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(48)] = True
+    at = np.flatnonzero(begins[kmers >> np.uint64(48)])
+    at = at[np.argsort(kmers[at], kind="stable")]
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = kmers[at[1:]] != kmers[at[:-1]]
+    first = np.flatnonzero(new)
+    number[at] = np.arange(len(at)) - first[np.cumsum(new) - 1]
+    return number
+
+
 def _selection(kmers: np.ndarray) -> np.ndarray:
-    """One 16-bit value for each bin, 0 for a bin without k-mers."""
+    """One 16-bit value for each bin, 0 for a bin without k-mers.
+
+    A k-mer's value depends on the k-mer and its number alone, not on the text's length.
+    """
     n = len(kmers)
-    places = np.arange(n, dtype=np.uint64)
-    low = np.uint64((1 << n.bit_length()) - 1)
-    # Positions ride in the low bits, so plain sorting keeps them.
-    ordered = np.sort((kmers & ~low) | places)
-    value, place = ordered & ~low, ordered & low
-    new = np.ones(n, dtype=bool)
-    new[1:] = value[1:] != value[:-1]
-    first = np.flatnonzero(new)
-    number = np.arange(n) - first[np.cumsum(new) - 1]
-    ranked = np.sort((hashing.mix(value + number.astype(np.uint64), seed=21) & ~low) | place)
-    bins = (ranked >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
-    begin = np.searchsorted(bins, np.arange(BINS + 1))
+    values = hashing.mix(kmers + _occurrences(kmers), seed=21)
+    shift = np.uint64(64 - BINS.bit_length() + 1)
+    ordered = np.sort(values)
+    begin = np.append(np.searchsorted(ordered, np.arange(BINS, dtype=np.uint64) << shift), n)
+    filled = begin[:-1] < begin[1:]
+    largest = np.zeros(BINS, dtype=np.uint64)
+    largest[filled] = ordered[np.minimum(begin[:-1] + SELECTED, begin[1:])[filled] - 1]
+    place = np.flatnonzero(values <= largest[(values >> shift).astype(np.int64)])
+    place = place[np.argsort(values[place], kind="stable")]
+    first = np.searchsorted(values[place] >> shift, np.arange(BINS + 1, dtype=np.uint64))
     chosen = np.full((BINS, SELECTED), n, dtype=np.int64)
     for k in range(SELECTED):
-        has = begin[:-1] + k < begin[1:]
-        chosen[has, k] = (ranked[begin[:-1][has] + k] & low).astype(np.int64)
+        has = first[:-1] + k < first[1:]
+        chosen[has, k] = place[first[:-1][has] + k]
     chosen.sort(axis=1)
     padded = np.append(kmers, np.uint64(1))
     out = np.zeros(BINS, dtype=np.uint64)
     for k in range(SELECTED):
         out = hashing.mix(out + padded[chosen[:, k]], seed=30 + k)
     out = np.maximum(out >> np.uint64(48), np.uint64(1))
-    return np.where(begin[:-1] < begin[1:], out, np.uint64(0)).astype(">u2")
+    return np.where(filled, out, np.uint64(0)).astype(">u2")
 
 
 def fingerprint_text(text: bytes | None) -> str:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from postline.llm import embedding_dedup
-from postline.llm.order_minhash import likeness, order_minhash, with_next_text
+from postline.llm.order_minhash import KMER, fingerprint_text, likeness, order_minhash, with_next_text
 
 
 def test_likeness_follows_edits_and_order(spark):
@@ -24,6 +24,15 @@ def test_likeness_follows_edits_and_order(spark):
     assert [r.n for r in prints.select(likeness(F.col("a"), F.col("a")).alias("n")).collect()] == [1.0] * 8
 
 
+def test_one_more_letter_changes_little_at_any_length():
+    draw = random.Random(12)
+    text = bytes(draw.choices(range(97, 123), k=8300))
+    for kmers in (255, 1023, 4094, 4095, 4096, 8191):
+        short, longer = (fingerprint_text(text[: kmers + KMER - 1 + more]) for more in (0, 1))
+        same = sum(short[k : k + 4] == longer[k : k + 4] for k in range(0, len(short), 4))
+        assert same >= 0.95 * len(short) / 4, kmers
+
+
 def test_next_text(spark):
     ids = random.Random(6).sample(range(-500, 5000), 200)
     rows = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string").repartition(7)
