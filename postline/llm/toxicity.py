@@ -1,11 +1,13 @@
 """Toxicity by multiple-instance learning: a document is a bag of sentences.
 
-Every sentence gets the probability sigmoid(bias + sum of its words' weights) of being toxic, and the
+Every sentence gets the probability sigmoid(bias + sum of its features' weights) of being toxic, and the
 document's score is the noisy-or 1 - prod(1 - p) of its sentences. Only document labels are needed for
 fitting; the fitted sentence scores then point at the offending sentences.
 
-Words are runs of letters, A-Z lower-cased, so punctuation and shouting do not hide a word. A null or
-empty text has no sentence and scores 0.
+Features are the words and their beginnings, ends and inner runs of a few bytes, so inflected and compound
+words that were never seen whole still count by what they share with known ones. Words are runs of letters,
+A-Z lower-cased, so punctuation and shouting do not hide a word. A null or empty text has no sentence and
+scores 0.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from postline.llm.common import labelled_sample
 
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_TEXT_BYTES = 100_000
-FEATURES = 1 << 18
+FEATURES = 1 << 20
+RUNS = (5, 6, 7)
 PENALTY = 0.2
 STANDS_OUT = 5.0
+_BYTE_VALUES = hashing.mix(np.arange(256, dtype=np.uint64), seed=41)
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[10, 33, 46, 63]] = True
 
@@ -38,8 +42,8 @@ class ToxicityModel:
 
 
 def _sentences(data: np.ndarray, bounds: np.ndarray):
-    """Word features, each word's sentence, and each sentence's document (sentences with words only)."""
-    starts, _, hashes = hashing.word_hashes(data, hashing.NOT_LETTER)
+    """Features, each feature's sentence, and each sentence's document and begin (sentences with words only)."""
+    starts, ends, hashes = hashing.word_hashes(data, hashing.NOT_LETTER)
     stops = np.zeros(len(data) + 1, dtype=np.int64)
     np.cumsum(_STOP[data], out=stops[1:])
     raw = stops[starts]
@@ -47,7 +51,23 @@ def _sentences(data: np.ndarray, bounds: np.ndarray):
     new[1:] = raw[1:] != raw[:-1]
     sentence = np.cumsum(new) - 1
     document = np.searchsorted(bounds, starts[new], side="right") - 1
-    return (hashes % np.uint64(FEATURES)).astype(np.int64), sentence, document, starts, new
+    features, places = [hashes], [sentence]
+    # Every word with one blank on each side: runs that hold a blank are the word's beginning or end.
+    sizes = ends - starts + 2
+    last = np.cumsum(sizes)
+    letters = np.full(last[-1] if len(last) else 0, 32, dtype=np.uint8)
+    inside = np.ones(len(letters), dtype=bool)
+    inside[last - 1] = inside[last - sizes] = False
+    letters[inside] = data[~hashing.NOT_LETTER[data]]
+    of = np.repeat(sentence, sizes)
+    left = np.repeat(last, sizes) - np.arange(len(letters))
+    values = _BYTE_VALUES[letters]
+    for length in RUNS:
+        whole = np.flatnonzero(left >= length)
+        features.append(hashing.window_hashes(values, length)[whole])
+        places.append(of[whole])
+    feature = (np.concatenate(features) % np.uint64(FEATURES)).astype(np.int64)
+    return feature, np.concatenate(places), document, starts[new]
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -60,34 +80,37 @@ def _noisy_or(p: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray
 
 
 def fit_toxicity(texts: list[bytes], labels: list[int], steps: int = 80) -> ToxicityModel:
-    """Fit word weights by gradient ascent on the documents' noisy-or likelihood.
+    """Fit feature weights by gradient ascent on the documents' noisy-or likelihood.
 
-    Only words whose share of toxic documents stands out (by `STANDS_OUT` standard errors, and in at least
+    Only features whose share of toxic documents stands out (by `STANDS_OUT` standard errors, and in at least
     three toxic documents) carry weight, so rare words of clean documents never count as toxic. Equal
     texts count once.
     """
     distinct = dict(zip(texts, labels))
     texts, y = list(distinct), np.asarray(list(distinct.values()), dtype=np.float64)
+    if not len(y) or y.min() == y.max():
+        return ToxicityModel(np.zeros(FEATURES), 40.0 if len(y) and y.min() == 1 else -40.0)
+    toxic, clean = np.zeros((2, FEATURES))
+    for keys, data, bounds in hashing.text_blocks(texts, y, hashing.LOWER_ASCII):
+        feature, sentence, document, _ = _sentences(data, bounds)
+        seen_in, seen = np.divmod(np.unique(document[sentence] * FEATURES + feature), FEATURES)
+        toxic += np.bincount(seen, np.asarray(keys)[seen_in], FEATURES)
+        clean += np.bincount(seen, 1 - np.asarray(keys)[seen_in], FEATURES)
+    n_toxic, n_clean = y.sum(), (1 - y).sum()
+    share = (toxic + clean + 1) / (len(y) + 2)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    telling = (toxic >= 3) & (toxic / n_toxic - clean / n_clean > STANDS_OUT * error)
+    # The texts are read again, as all features of all texts at once would take much memory.
     words, sentences, documents, first, total = [], [], [], 0, 0
     for keys, data, bounds in hashing.text_blocks(texts, texts, hashing.LOWER_ASCII):
-        word, sentence, document, _, _ = _sentences(data, bounds)
-        words.append(word)
-        sentences.append(sentence + total)
+        feature, sentence, document, _ = _sentences(data, bounds)
+        kept = telling[feature]
+        words.append(feature[kept])
+        sentences.append(sentence[kept] + total)
         documents.append(document + first)
         first += len(keys)
         total += len(document)
-    if not total or y.min() == y.max():
-        return ToxicityModel(np.zeros(FEATURES), 40.0 if len(y) and y.min() == 1 else -40.0)
     word, sentence, document = map(np.concatenate, (words, sentences, documents))
-    seen_in, seen = np.divmod(np.unique(document[sentence] * FEATURES + word), FEATURES)
-    toxic = np.bincount(seen, y[seen_in], FEATURES)
-    clean = np.bincount(seen, 1 - y[seen_in], FEATURES)
-    n_toxic, n_clean = y.sum(), (1 - y).sum()
-    share = (toxic + clean + 1) / (len(y) + 2)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    telling = (toxic >= 3) & (toxic / n_toxic - clean / n_clean > STANDS_OUT * error)
-    kept = telling[word]
-    word, sentence = word[kept], sentence[kept]
     weights, bias, speed, bias_speed = np.zeros(FEATURES), -6.0, np.full(FEATURES, 1e-8), 1e-8
     for _ in range(steps):
         p = _sigmoid(bias + np.bincount(sentence, weights[word], total))
@@ -111,7 +134,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_D
 def _scores(texts: Iterable[bytes | None], model: ToxicityModel) -> np.ndarray:
     out = []
     for keys, data, bounds in hashing.text_blocks(texts, itertools.count(), hashing.LOWER_ASCII):
-        word, sentence, document, _, _ = _sentences(data, bounds)
+        word, sentence, document, _ = _sentences(data, bounds)
         p = _sigmoid(model.bias + np.bincount(sentence, model.weights[word], len(document)))
         # A sentence without any telling word says nothing, however many of them a long text has.
         p[p <= _sigmoid(np.array(model.bias + 1e-9))] = 0.0
@@ -136,10 +159,9 @@ def toxic_sentences(documents: DataFrame, model: ToxicityModel, threshold: float
         for batch in batches:
             keys = batch["doc_id"].to_pylist()
             for ids, data, bounds in hashing.text_blocks(batch["text"].to_pylist(), keys, hashing.LOWER_ASCII):
-                word, sentence, document, starts, new = _sentences(data, bounds)
+                word, sentence, document, begin = _sentences(data, bounds)
                 p = _sigmoid(model.bias + np.bincount(sentence, model.weights[word], len(document)))
                 ends = np.append(np.flatnonzero(_STOP[data]), len(data))
-                begin = starts[new]
                 finish = ends[np.searchsorted(ends, begin)]
                 hit = np.flatnonzero(p >= threshold)
                 base = bounds[document[hit]]
