@@ -3,8 +3,8 @@
 The corpus' tokens are counted in cells (one for each combination of source, language and topic, or
 whatever dimensions are given). The cells' weights are raked: scaled to meet the target share of each
 value of each dimension in turn, again and again, until all margins hold together. A document is then
-sampled with a probability in proportion to its cell's weight per token, decided by a hash of its id, so
-a rerun picks the same documents.
+sampled with a probability in proportion to its cell's weight per token (at most 1), decided by a hash of its
+id, so a rerun picks the same documents.
 
 Everything is DataFrame code. The cells are few (products of label values), so all rounds of raking run in
 one task; the documents are never shuffled by their labels, however many share one.
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from postline.llm.common import checkpointed
 
 ROUNDS = 15
+# Share of the target weights that scarce cells may miss, so that they don't hold back the whole corpus.
+MISSED = 0.01
 BROADCAST_CELLS = 100_000
 
 
@@ -62,12 +64,26 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
     return cells.withColumn("weight", F.coalesce(total, F.lit(0.0))).drop(*(f"_{name}" for name in targets))
 
 
+def probabilities(weights: DataFrame) -> DataFrame:
+    """`weights` (as `raked` gives them) with the probability at which each cell's documents are sampled.
+
+    Cells are kept in proportion to their weight per token. The common scale is the largest at which the
+    cells that would need more tokens than they have, and are kept whole, miss `MISSED` of all weight.
+    """
+    rates = weights.withColumn("_need", F.expr("coalesce(weight / nullif(tokens, 0), 0)"))
+    # What the neediest cells miss at a scale is their weight less their tokens / scale.
+    rates = rates.withColumn("_due", F.expr("sum(weight) over (order by _need desc)") - F.lit(MISSED))
+    rates = rates.withColumn("_held", F.expr("sum(tokens) over (order by _need desc)"))
+    rates = rates.withColumn("_scale", F.expr("min(if(_due > 0, _held / _due, null)) over ()"))
+    return rates.withColumn("probability", F.expr("least(1D, _need * _scale)")).drop("_need", "_due", "_held", "_scale")
+
+
 def mixed(documents: DataFrame, dimensions: dict[str, Column], power: float = 0.9, seed: int = 17) -> DataFrame:
     """`documents` with tokens, probability and sampled.
 
     `dimensions` names the margins and how to read them from a row. Targets are the corpus' own shares,
-    flattened by `power`. The cell that needs the most is kept whole and the others in proportion, so as
-    many tokens stay as the targets allow. Documents without tokens have nothing to weigh and stay.
+    flattened by `power`. Scarce cells are kept whole and the others in proportion, so as many tokens stay as
+    the targets allow. Documents without tokens have nothing to weigh and stay.
     """
     names = [f"_margin_{k}" for k in range(len(dimensions))]
     rows = documents.drop("tokens", "probability", "sampled").withColumns(
@@ -75,9 +91,7 @@ def mixed(documents: DataFrame, dimensions: dict[str, Column], power: float = 0.
     )
     cells = checkpointed(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")).coalesce(1))
     weights = raked(cells, {name: tempered(cells, name, power) for name in names})
-    need = F.expr("weight / nullif(tokens, 0)")
-    rates = weights.withColumn("_need", need).withColumn("probability", F.expr("_need / max(_need) over ()"))
-    rates = checkpointed(rates.select(*(F.col(n).alias(f"{n}_") for n in names), "probability"))
+    rates = checkpointed(probabilities(weights).select(*(F.col(n).alias(f"{n}_") for n in names), "probability"))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
     same = [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names]

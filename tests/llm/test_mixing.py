@@ -39,6 +39,18 @@ def test_sampling_follows_the_targets(spark):
     assert again == len(kept)
 
 
+def test_a_tiny_source_hardly_changes_the_others(spark):
+    rows = [(k, "a b c d " * 50, "big" if k % 3 else "small", "en", "x") for k in range(3000)]
+    tiny = [(9000, "a b c d e f g h i j", "tiny", "en", "x")]
+    columns = "doc_id long, text string, source string, lang string, tokens string"
+    before, after = (
+        {r.doc_id: r.probability for r in mixed(spark.createDataFrame(given, columns), dimensions()).collect()}
+        for given in (rows, rows + tiny)
+    )
+    assert after.pop(9000) == 1.0
+    assert all(abs(after[k] - before[k]) < 0.01 for k in before)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixed(empty, dimensions()).collect() == []
