@@ -5,7 +5,8 @@ one table of weights per language); learned transitions carry the language from
 code-switched text is labelled span by span. Forward-backward marginals, weighted by word length, give
 the language of the whole text.
 
-Words are runs of letters, A-Z lower-cased. A null text, or one without any letter, is `und` with score 0.
+Words are runs of letters, A-Z lower-cased. A null text, or one without any letter, is `und` with score 0,
+and so is every text if no language was learned.
 """
 
 from __future__ import annotations
@@ -14,15 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.llm import hashing
-from postline.llm.common import labelled_sample
 from postline.llm.crf import Ascent, forward_backward, observed_transitions
 
-SAMPLE_DOCUMENTS = 800
-SAMPLE_TEXT_BYTES = 5_000
+SAMPLE_DOCUMENTS = 200
+SAMPLE_CHARACTERS = 5_000
 TABLE = 1 << 16
 UNKNOWN = "und"
 
@@ -87,7 +87,7 @@ def _switched_texts(texts: list[bytes], labels: np.ndarray, seed: int = 11):
 
 
 def fit_languages(texts: list[bytes], languages: list[str], steps: int = 6) -> LanguageModel:
-    names = sorted(set(languages))
+    names = sorted(set(languages)) or [UNKNOWN]
     count = len(names)
     labels = np.array([names.index(x) for x in languages], dtype=np.int64)
     blocks = []
@@ -123,9 +123,23 @@ def _inside(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def train_languages(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit on at most `rows` documents with a known language (columns doc_id, text, lang)."""
-    labels = documents.select("doc_id", "lang")
-    return fit_languages(*labelled_sample(documents, labels, "lang", rows, SAMPLE_TEXT_BYTES))
+    """Fit on at most `rows` documents of every known language (columns doc_id, text, lang).
+
+    The same ones are drawn on every run. Of long documents the first `SAMPLE_CHARACTERS` from a letter on count.
+    """
+    known = documents.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = known.select("doc_id", "lang").withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= rows)
+    span = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, SAMPLE_CHARACTERS)
+    sample = (
+        known.join(F.broadcast(picked.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+        .groupBy("doc_id", "lang")
+        .agg(F.min(span).cast("binary").alias("_span"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "lang")
+        .select("_span", "lang")
+        .toArrow()
+    )
+    return fit_languages(sample["_span"].to_pylist(), sample["lang"].to_pylist())
 
 
 def _guesses(texts: list[bytes | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +171,8 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     found = guess(text.cast("binary"))
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if model.languages == [UNKNOWN]:
+        return none
     return F.when(text.rlike(r"\p{L}"), found).otherwise(none)
 
 
