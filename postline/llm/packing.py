@@ -32,18 +32,20 @@ class _Words(dict):
     """Token ids (as bytes) of words; a word is encoded when it is first met.
 
     Closing punctuation after a letter or digit and ASCII capitals never change the other tokens, so such
-    words are put together from known ones. Once the cache is full it keeps the words it has.
+    words are put together from known ones. Only the tokenizer's added tokens tell capitals apart, so words that
+    hold one in any case are encoded as they are. Once the cache is full it keeps the words it has.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_CLOSING)
         if stem != word and stem and stem[-1].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word != word.lower():
-            ids = self[word.lower()]
+        elif word.isascii() and word != (lower := word.lower()) and not any(token in lower for token in self.added):
+            ids = self[lower]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= 40 and len(self) < CACHED_WORDS:

@@ -44,6 +44,7 @@ def test_best_fit_of_halves_and_thirds():
 def test_pieces_hold_the_tokenizer_output(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello,  world!\n\nÉtés\tdon't stop 123456", None, "", " \n", "word " * 50, "İstanbul ΟΔΟΣ Σ. é ́x", "x" * 300]
+    texts += ["a <|ENDOFTEXT|> b", "<|EndOfText|>, <|endoftext|>"]
     got = tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, 16).collect()
     tokenizer = Tokenizer.from_file(path)
     for key, text in enumerate(texts):
