@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.llm.common import fold, table
+from postline.llm.digests import digests_of_ids
 from postline.llm.embedding_dedup import linked_vectors
 from postline.llm.language_id import language, train_languages
 from postline.llm.line_quality import quality_score, train_quality
@@ -19,6 +20,7 @@ from postline.llm.mixing import mixed, text_form
 from postline.llm.ngram_join import near_duplicates
 from postline.llm.order_minhash import likeness, order_minhash, with_next_text
 from postline.llm.packing import pack, tokenized_pieces
+from postline.llm.prefix_trie import prefix_trie
 from postline.llm.resharding import reshard, rewrite_shards, row_size
 from postline.llm.substring_dedup import remove_repeated_passages
 from postline.llm.toxicity import toxicity_score, train_toxicity
@@ -157,3 +159,14 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"),
     )
+
+
+def trie_with_digests(sequences: DataFrame) -> DataFrame:
+    """All nodes of the trie of `sequences` (see `prefix_trie`) with ends_sha256, the digest of the conversations
+    that end in the node: their ids, ascending and joined by commas."""
+    nodes, members = prefix_trie(sequences)
+    ends = digests_of_ids(members, ["node_conv_id", "depth"], "conv_id").withColumnRenamed("node_conv_id", "conv_id")
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(ends, ["conv_id", "depth"], "left").select(
+        *nodes.columns, F.coalesce("digest", nothing).alias("ends_sha256")
+    )
