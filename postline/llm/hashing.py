@@ -81,11 +81,8 @@ def _hash_long_word(data: np.ndarray) -> np.uint64:
     return value[0]
 
 
-def word_hashes(
-    data: np.ndarray, separators: np.ndarray = SPACE
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, hashes) of the words; temporary arrays stay at the size of a block."""
-    starts, ends = word_bounds(data, separators)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ascending spans that don't overlap; temporary arrays stay at the size of a block."""
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
@@ -97,7 +94,15 @@ def word_hashes(
             continue
         out[first:last] = _hash_block(data[begin : ends[last - 1]], starts[first:last] - begin, ends[first:last] - begin)
         first = last
-    return starts, ends, out
+    return out
+
+
+def word_hashes(
+    data: np.ndarray, separators: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, hashes) of the words."""
+    starts, ends = word_bounds(data, separators)
+    return starts, ends, span_hashes(data, starts, ends)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -15,6 +15,7 @@ from postline.llm.common import fold, table
 from postline.llm.digests import digests_of_ids
 from postline.llm.embedding_dedup import linked_vectors
 from postline.llm.language_id import language, train_languages
+from postline.llm.line_dedup import remove_repeated_lines
 from postline.llm.line_quality import quality_score, train_quality
 from postline.llm.mixing import mixed, text_form
 from postline.llm.ngram_join import near_duplicates
@@ -170,3 +171,34 @@ def trie_with_digests(sequences: DataFrame) -> DataFrame:
     return nodes.join(ends, ["conv_id", "depth"], "left").select(
         *nodes.columns, F.coalesce("digest", nothing).alias("ends_sha256")
     )
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines that three or more documents have are dropped but for the last.
+
+    kept_sha256 is the digest of the text that stays.
+    """
+    done = remove_repeated_lines(table(spark, folder, "documents"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+REPEATED_LINES_REMOVED_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(line) AS line, unnest(range(len(line))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS line FROM documents)
+), keyed AS (
+    SELECT doc_id, place, line,
+           translate(regexp_replace(regexp_replace(line, '^[\x20\x09-\x0D]+', ''), '[\x20\x09-\x0D]+$', ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), repeated AS (
+    SELECT key, max(doc_id) AS last FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+), marked AS (
+    SELECT keyed.*, coalesce(doc_id <> last, false) AS dropped FROM keyed LEFT JOIN repeated USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), '')) AS kept_sha256
+FROM marked GROUP BY doc_id
+"""
