@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm.common import fold, table
+from postline.llm.common import fold, small_batches, table
 from postline.llm.digests import digests_of_ids
 from postline.llm.embedding_dedup import linked_vectors
 from postline.llm.language_id import language, train_languages
@@ -23,6 +23,7 @@ from postline.llm.order_minhash import likeness, order_minhash, with_next_text
 from postline.llm.packing import pack, tokenized_pieces
 from postline.llm.prefix_trie import prefix_trie
 from postline.llm.resharding import reshard, rewrite_shards, row_size
+from postline.llm.spelling import MIN_COUNT, spelling_variants, word_counts
 from postline.llm.substring_dedup import remove_repeated_passages
 from postline.llm.toxicity import toxicity_score, train_toxicity
 
@@ -178,6 +179,7 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 
     kept_sha256 is the digest of the text that stays.
     """
+    small_batches(spark)
     done = remove_repeated_lines(table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return done.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
@@ -202,3 +204,9 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE dropped) AS n_dropped
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), '')) AS kept_sha256
 FROM marked GROUP BY doc_id
 """
+
+
+def spelling_of_words(documents: DataFrame) -> DataFrame:
+    """The spelling variants among all words that occur three times or more in `documents`."""
+    small_batches(documents.sparkSession)
+    return spelling_variants(word_counts(documents).where(F.col("n") >= MIN_COUNT))
