@@ -83,9 +83,10 @@ def _lists(words: DataFrame, list_characters: int) -> DataFrame:
     words = words.withColumn("length", F.length("word"))
     rows, done = stored(_dealt(words, F.lit(2)), "word-lists"), None
     while True:
-        # Pieces of one character can't be cut further. There is at most one long list in `list_characters`.
-        sizes = rows.groupBy(*_LIST).agg(F.sum("length").alias("_characters"))
-        long = sizes.where((F.col("_characters") > list_characters) & F.expr("pieces < size")).select(*_LIST)
+        # Pieces of one character can't be cut further, and a few very long words gain nothing by it. There is at
+        # most one long list in `list_characters`.
+        sizes = rows.groupBy(*_LIST).agg(F.count("*").alias("_words"), F.sum("length").alias("_characters"))
+        long = sizes.where((F.col("_characters") > list_characters) & F.expr("_words > 8 and pieces < size")).select(*_LIST)
         long = F.broadcast(stored(long, "long-lists"))
         short = rows.join(long, _LIST, "left_anti")
         done = short if done is None else done.unionByName(short)
