@@ -13,7 +13,7 @@ scores 0.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ SAMPLE_DOCUMENTS = 4000
 SAMPLE_TEXT_BYTES = 100_000
 FEATURES = 1 << 20
 RUNS = (5, 6, 7)
+# Texts are read in pieces of this size; features take about a hundred times as much memory.
+PIECE_BYTES = 1 << 17
 PENALTY = 0.2
 STANDS_OUT = 5.0
 _BYTE_VALUES = hashing.mix(np.arange(256, dtype=np.uint64), seed=41)
@@ -41,33 +43,81 @@ class ToxicityModel:
     bias: float
 
 
-def _sentences(data: np.ndarray, bounds: np.ndarray):
-    """Features, each feature's sentence, and each sentence's document and begin (sentences with words only)."""
+def _features(data: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Begins of the words in a piece of text, and their features: (feature, word) arrays, one kind at a time."""
     starts, ends, hashes = hashing.word_hashes(data, hashing.NOT_LETTER)
-    stops = np.zeros(len(data) + 1, dtype=np.int64)
-    np.cumsum(_STOP[data], out=stops[1:])
-    raw = stops[starts]
-    new = np.ones(len(raw), dtype=bool)
-    new[1:] = raw[1:] != raw[:-1]
+
+    def kinds():
+        yield (hashes % np.uint64(FEATURES)).astype(np.int64), np.arange(len(starts))
+        # Every word with one blank on each side: runs that hold a blank are the word's beginning or end.
+        sizes = ends - starts + 2
+        last = np.cumsum(sizes)
+        letters = np.full(last[-1] if len(last) else 0, 32, dtype=np.uint8)
+        inside = np.ones(len(letters), dtype=bool)
+        inside[last - 1] = inside[last - sizes] = False
+        letters[inside] = data[~hashing.NOT_LETTER[data]]
+        of = np.repeat(np.arange(len(starts)), sizes)
+        left = np.repeat(last, sizes) - np.arange(len(letters))
+        values = _BYTE_VALUES[letters]
+        for length in RUNS:
+            whole = np.flatnonzero(left >= length)
+            runs = hashing.window_hashes(values, length)[whole]
+            yield (runs % np.uint64(FEATURES)).astype(np.int64), of[whole]
+
+    return starts, kinds()
+
+
+def _sentences(data: np.ndarray, bounds: np.ndarray):
+    """Features, each feature's sentence, and each sentence's document, for a block to fit on."""
+    starts, kinds = _features(data)
+    stops = np.concatenate([[0], np.cumsum(_STOP[data])])[starts]
+    new = np.ones(len(stops), dtype=bool)
+    new[1:] = stops[1:] != stops[:-1]
     sentence = np.cumsum(new) - 1
-    document = np.searchsorted(bounds, starts[new], side="right") - 1
-    features, places = [hashes], [sentence]
-    # Every word with one blank on each side: runs that hold a blank are the word's beginning or end.
-    sizes = ends - starts + 2
-    last = np.cumsum(sizes)
-    letters = np.full(last[-1] if len(last) else 0, 32, dtype=np.uint8)
-    inside = np.ones(len(letters), dtype=bool)
-    inside[last - 1] = inside[last - sizes] = False
-    letters[inside] = data[~hashing.NOT_LETTER[data]]
-    of = np.repeat(sentence, sizes)
-    left = np.repeat(last, sizes) - np.arange(len(letters))
-    values = _BYTE_VALUES[letters]
-    for length in RUNS:
-        whole = np.flatnonzero(left >= length)
-        features.append(hashing.window_hashes(values, length)[whole])
-        places.append(of[whole])
-    feature = (np.concatenate(features) % np.uint64(FEATURES)).astype(np.int64)
-    return feature, np.concatenate(places), document, starts[new]
+    features, words = map(np.concatenate, zip(*kinds))
+    return features, sentence[words], np.searchsorted(bounds, starts[new], side="right") - 1
+
+
+def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Spans of at most PIECE_BYTES that end between words. A longer word is read as several."""
+    begin = 0
+    while begin < len(data):
+        end = min(begin + PIECE_BYTES, len(data))
+        gaps = np.flatnonzero(hashing.NOT_LETTER[data[begin:end]])
+        if end < len(data) and len(gaps):
+            end = begin + int(gaps[-1]) + 1
+        yield begin, end
+        begin = end
+
+
+def _sentence_scores(data: np.ndarray, bounds: np.ndarray, model: ToxicityModel):
+    """Score, document and begin of every sentence with words.
+
+    Features are added up piece by piece and kind by kind, so that long texts take no more memory than short ones.
+    """
+    begins, numbers, sums, passed = [], [], [], 0
+    for begin, end in _pieces(data):
+        piece = data[begin:end]
+        starts, kinds = _features(piece)
+        stops = np.cumsum(_STOP[piece], dtype=np.int32)
+        if len(starts):
+            score = np.zeros(len(starts))
+            for feature, word in kinds:
+                score += np.bincount(word, model.weights[feature], len(starts))
+            # The byte at a word's begin is a letter, so it counts no stop of its own.
+            number = stops[starts]
+            first = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
+            begins.append(starts[first] + begin)
+            numbers.append(number[first] + passed)
+            sums.append(np.add.reduceat(score, first))
+        passed += int(stops[-1])
+    if not begins:
+        return np.empty(0), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    begins, numbers, sums = map(np.concatenate, (begins, numbers, sums))
+    # A sentence may go on in the next piece.
+    first = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]]))
+    begins, z = begins[first], np.add.reduceat(sums, first)
+    return _sigmoid(model.bias + z), np.searchsorted(bounds, begins, side="right") - 1, begins
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -91,8 +141,8 @@ def fit_toxicity(texts: list[bytes], labels: list[int], steps: int = 80) -> Toxi
     if not len(y) or y.min() == y.max():
         return ToxicityModel(np.zeros(FEATURES), 40.0 if len(y) and y.min() == 1 else -40.0)
     toxic, clean = np.zeros((2, FEATURES))
-    for keys, data, bounds in hashing.text_blocks(texts, y, hashing.LOWER_ASCII):
-        feature, sentence, document, _ = _sentences(data, bounds)
+    for keys, data, bounds in hashing.text_blocks(texts, y, hashing.LOWER_ASCII, PIECE_BYTES):
+        feature, sentence, document = _sentences(data, bounds)
         seen_in, seen = np.divmod(np.unique(document[sentence] * FEATURES + feature), FEATURES)
         toxic += np.bincount(seen, np.asarray(keys)[seen_in], FEATURES)
         clean += np.bincount(seen, 1 - np.asarray(keys)[seen_in], FEATURES)
@@ -102,8 +152,8 @@ def fit_toxicity(texts: list[bytes], labels: list[int], steps: int = 80) -> Toxi
     telling = (toxic >= 3) & (toxic / n_toxic - clean / n_clean > STANDS_OUT * error)
     # The texts are read again, as all features of all texts at once would take much memory.
     words, sentences, documents, first, total = [], [], [], 0, 0
-    for keys, data, bounds in hashing.text_blocks(texts, texts, hashing.LOWER_ASCII):
-        feature, sentence, document, _ = _sentences(data, bounds)
+    for keys, data, bounds in hashing.text_blocks(texts, texts, hashing.LOWER_ASCII, PIECE_BYTES):
+        feature, sentence, document = _sentences(data, bounds)
         kept = telling[feature]
         words.append(feature[kept])
         sentences.append(sentence[kept] + total)
@@ -134,8 +184,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_D
 def _scores(texts: Iterable[bytes | None], model: ToxicityModel) -> np.ndarray:
     out = []
     for keys, data, bounds in hashing.text_blocks(texts, itertools.count(), hashing.LOWER_ASCII):
-        word, sentence, document, _ = _sentences(data, bounds)
-        p = _sigmoid(model.bias + np.bincount(sentence, model.weights[word], len(document)))
+        p, document, _ = _sentence_scores(data, bounds, model)
         # A sentence without any telling word says nothing, however many of them a long text has.
         p[p <= _sigmoid(np.array(model.bias + 1e-9))] = 0.0
         out.append(_noisy_or(p, document, len(keys)))
@@ -159,8 +208,7 @@ def toxic_sentences(documents: DataFrame, model: ToxicityModel, threshold: float
         for batch in batches:
             keys = batch["doc_id"].to_pylist()
             for ids, data, bounds in hashing.text_blocks(batch["text"].to_pylist(), keys, hashing.LOWER_ASCII):
-                word, sentence, document, begin = _sentences(data, bounds)
-                p = _sigmoid(model.bias + np.bincount(sentence, model.weights[word], len(document)))
+                p, document, begin = _sentence_scores(data, bounds, model)
                 ends = np.append(np.flatnonzero(_STOP[data]), len(data))
                 finish = ends[np.searchsorted(ends, begin)]
                 hit = np.flatnonzero(p >= threshold)
