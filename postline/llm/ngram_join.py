@@ -13,9 +13,12 @@ documents:
   compared.
 
 Inside a group of very many near copies not all pairs are tried. First every document meets a few
-neighbours in the group, and the links found merge into components. Then all pairs of different components
-are bounded from above by how many tokens each set has in every part of the hash space, and only pairs that
-could still link are compared. So no link between components is lost.
+neighbours in the group, and the links found merge into components. Components that still share prefix tokens
+are then gathered in clusters, each document once, whatever the number of tokens it shares. A task holds one
+block of a cluster, or two, and compares the documents of different components: an upper bound from the token
+counts by hash part rules out most pairs, the others are verified on the spot, and only links that join two
+components leave the task. So no link between components is lost, and what is sent grows with the documents,
+not with their pairs.
 
 Texts without words (null or empty) have an empty set and link with nothing. Equal sets always link.
 """
@@ -35,6 +38,8 @@ WORDS = 5
 COUNTED_SHARE = 0.4
 REACH = 4
 PARTS = 256
+# Sets of a cluster are compared in blocks of about this size.
+BLOCK_BYTES = 16 << 20
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
@@ -86,10 +91,7 @@ def _profiles(texts: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _rarest(profiles: DataFrame, percent: int) -> DataFrame:
-    """(token, doc_id, n, before) for the prefix of every set that shares prefix tokens.
-
-    `before` is the token that comes before it in the same prefix.
-    """
+    """(token, doc_id, n) for the prefix of every set that shares prefix tokens."""
     boundary = int(COUNTED_SHARE * 2**64)
     boundary = boundary if boundary < 2**63 else boundary - 2**64
     rows = profiles.select("doc_id", "n", F.size("tokens").alias("taken"), F.explode("tokens").alias("token"))
@@ -108,121 +110,154 @@ def _rarest(profiles: DataFrame, percent: int) -> DataFrame:
     return (
         shared.withColumn("room", room)
         .where("room > 0")
-        .withColumn("common", F.expr("slice(common, 1, cast(room as int)).token"))
-        .select("doc_id", "n", "common", F.posexplode("common").alias("at", "token"))
-        .select("token", "doc_id", "n", F.expr("if(at = 0, null, common[at - 1])").alias("before"))
+        .select(F.explode(F.expr("slice(common, 1, cast(room as int)).token")).alias("token"), "doc_id", "n")
     )
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
-    """doc_id, the set as binary 64-bit hashes, its token counts by part, and a signature of equal sets."""
+    """doc_id, the set as binary 64-bit hashes, and a signature of equal sets."""
 
     def build(batches):
         for batch in batches:
             keys = batch["doc_id"].to_pylist()
             for ids, data, bounds in hashing.text_blocks(batch["text"].to_pylist(), keys, hashing.LOWER_ASCII):
                 sets = _shingles(data, bounds, length)
-                shift = np.uint64(64 - PARTS.bit_length() + 1)
-                parts = [np.bincount((s >> shift).astype(np.int64), minlength=PARTS) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids, pa.int64()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
-                        pa.array([np.minimum(p, 255).astype(np.uint8).tobytes() for p in parts], pa.binary()),
                     ],
-                    names=["doc_id", "tokens", "parts"],
+                    names=["doc_id", "tokens"],
                 )
 
-    return texts.mapInArrow(build, "doc_id long, tokens binary, parts binary").withColumn("signature", F.sha2("tokens", 256))
-
+    return texts.mapInArrow(build, "doc_id long, tokens binary").withColumn("signature", F.sha2("tokens", 256))
 
-def _neighbours(labels: np.ndarray):
-    """Positions of the pairs at most REACH apart in one token's group."""
-    for k in range(1, min(REACH, len(labels) - 1) + 1):
-        yield np.arange(len(labels) - k), np.arange(k, len(labels))
 
+def _neighbours(prefixes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) pairs of documents that are at most REACH apart among those with a common prefix token."""
+    rows = prefixes.select("token", "doc_id", "n").repartition("token").sortWithinPartitions("token", F.xxhash64("doc_id"))
 
-def _all_pairs(labels: np.ndarray, before: np.ndarray):
-    """Positions of all pairs with a document outside the group's largest component, in bounded chunks."""
+    def pairs(batches):
+        kept = None
+        for batch in batches:
+            columns = [c.to_numpy() for c in batch.columns]
+            old = 0 if kept is None else len(kept[0])
+            if kept is not None:
+                columns = [np.concatenate(pair) for pair in zip(kept, columns)]
+            token, document, size = columns
+            out = []
+            for k in range(1, min(REACH, len(token) - 1) + 1):
+                right = np.arange(max(old, k), len(token))
+                left = right - k
+                both, small = size[left] + size[right], np.minimum(size[left], size[right])
+                good = (token[left] == token[right]) & (100 * small >= percent * (both - small))
+                out.append(np.sort(np.stack([document[left[good]], document[right[good]]], axis=1), axis=1))
+            if out:
+                pair = np.unique(np.concatenate(out), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
+            kept = [c[-REACH:] for c in columns]
+
+    return rows.mapInArrow(pairs, "a long, b long").where("a != b").distinct()
+
+
+def _clusters(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, component, cluster) of the documents that share a prefix token with another component."""
+    rows = prefixes.select("token", "doc_id").join(labels, "doc_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+    tokens = rows.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("_most"))
+    apart = rows.join(tokens.where("least < _most"), "token").select("doc_id", "component", "least").distinct()
+    apart = stored(apart, "components-apart")
+    clusters = connected_components(apart.select("least", "component").distinct())
+    clusters = clusters.select(F.col("id").alias("component"), F.col("component").alias("cluster"))
+    return apart.select("doc_id", "component").distinct().join(clusters, "component")
+
+
+def _apart(labels: np.ndarray, side: np.ndarray):
+    """Positions of all pairs with a document outside the largest component, in bounded chunks.
+
+    Only pairs across the two blocks are given if there are two.
+    """
     m = len(labels)
     _, group = np.unique(labels, return_inverse=True)
     most = np.bincount(group).argmax()
     rest = np.flatnonzero(group != most)
+    across = side.any() and not side.all()
     rows = max(1, (1 << 16) // m)
     for at in range(0, len(rest), rows):
         left = np.repeat(rest[at : at + rows], m)
         right = np.tile(np.arange(m), len(left) // m)
-        # Two documents whose previous prefix token is the same have met in that token's group.
-        keep = ((group[right] == most) | (left < right)) & ((before[left] != before[right]) | (before[left] == 0))
+        keep = (group[left] != group[right]) & ((group[right] == most) | (left < right))
+        if across:
+            keep &= side[left] != side[right]
         yield left[keep], right[keep]
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b) pairs of documents from different components that meet in a token's group.
-
-    With a `parts` column all pairs that could link are given, without it those of neighbours.
-    """
-    bounded = "parts" in rows.columns
-    rows = (
-        rows.select("token", "doc_id", "n", "component", F.coalesce("before", F.lit(0)), *["parts"] * bounded)
-        .repartition("token")
-        .sortWithinPartitions("token", F.xxhash64("doc_id"))
-    )
-
-    def arrays(batch):
-        columns = [c.to_numpy() for c in batch.columns[:5]]
-        if bounded:
-            columns.append(np.frombuffer(b"".join(batch.column(5).to_pylist()), dtype=np.uint8).reshape(-1, PARTS))
-        return columns
-
-    def pairs(batches):
+def _joins(sets: list[np.ndarray], labels: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between different components, one for every two components that they join."""
+    size, shift = np.array([len(s) for s in sets]), np.uint64(64 - PARTS.bit_length() + 1)
+    parts = np.zeros((len(sets), PARTS), dtype=np.uint8)
+    for row, tokens in zip(parts, sets):
+        row[:] = np.minimum(np.bincount((tokens >> shift).astype(np.int64), minlength=PARTS), 255)
+    full = parts.max(axis=1, initial=0) == 255
+    merged = {}
+
+    def find(label: int) -> int:
+        while label in merged:
+            label = merged[label]
+        return label
+
+    found = []
+    for left, right in _apart(labels, side):
+        small, both = np.minimum(size[left], size[right]), size[left] + size[right]
+        good = 100 * small >= percent * (both - small)
+        left, right, both = left[good], right[good], both[good]
+        most = np.minimum(parts[left], parts[right]).sum(axis=1, dtype=np.int64)
+        # Counts stop at 255, where they bound nothing.
+        good = (full[left] & full[right]) | (100 * most >= percent * (both - most))
+        for a, b in zip(left[good].tolist(), right[good].tolist()):
+            one, other = find(int(labels[a])), find(int(labels[b]))
+            if one != other and _reaches(sets[a], sets[b], percent):
+                merged[one] = other
+                found.append((a, b))
+    return found
+
+
+def _links_between(clusters: DataFrame, sets: DataFrame, percent: int, block_bytes: int) -> DataFrame:
+    """(a, b) links that join all components of a cluster which any link joins."""
+    rows = clusters.join(sets.select("doc_id", "tokens"), "doc_id")
+    sizes = clusters.join(sets.select("doc_id", F.octet_length("tokens").alias("_bytes")), "doc_id")
+    blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("_bytes") / block_bytes).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))
+    rows = rows.join(blocks, "cluster").withColumn("block", block).withColumn("_other", other)
+    key = F.xxhash64("cluster", F.least("block", "_other"), F.greatest("block", "_other"))
+    rows = rows.select(key.alias("work"), "doc_id", "component", (F.col("block") > F.col("_other")).alias("side"), "tokens")
+    rows = rows.repartition("work").sortWithinPartitions("work")
+
+    def joins(batches):
         kept = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            columns = arrays(batch)
-            if kept is not None:
-                columns = [np.concatenate(pair) for pair in zip(kept, columns)]
-            edges = np.flatnonzero(np.diff(columns[0])) + 1
-            if len(edges):
-                yield from found(columns, np.concatenate([[0], edges]))
-            last = edges[-1] if len(edges) else 0
-            kept = [c[last:] for c in columns]
+            rows = pa.Table.from_batches([batch])
+            kept = rows if kept is None else pa.concat_tables([kept, rows])
+            work = kept["work"].to_numpy()
+            begins = [0, *(np.flatnonzero(work[1:] != work[:-1]) + 1).tolist()]
+            for begin, end in zip(begins, begins[1:]):
+                yield from found(kept.slice(begin, end - begin))
+            kept = kept.slice(begins[-1])
         if kept is not None:
-            yield from found(kept, np.array([0, len(kept[0])]))
-
-    def found(columns, edges):
-        _, documents, sizes, labels, before, *parts = columns
-        out, size = [], 0
-        for begin, end in zip(edges, edges[1:]):
-            own = labels[begin:end]
-            if end - begin < 2 or (own == own[0]).all():
-                continue
-            for left, right in _all_pairs(own, before[begin:end]) if bounded else _neighbours(own):
-                left, right = left + begin, right + begin
-                both = sizes[left] + sizes[right]
-                small = np.minimum(sizes[left], sizes[right])
-                good = (labels[left] != labels[right]) & (100 * small >= percent * (both - small))
-                if bounded:
-                    left, right, both = left[good], right[good], both[good]
-                    one, other = parts[0][left], parts[0][right]
-                    most = np.minimum(one, other).sum(axis=1, dtype=np.int64)
-                    # Counts stop at 255, where they bound nothing.
-                    full = (one.max(axis=1, initial=0) == 255) & (other.max(axis=1, initial=0) == 255)
-                    good = full | (100 * most >= percent * (both - most))
-                out.append(np.sort(np.stack([documents[left[good]], documents[right[good]]], axis=1), axis=1))
-                size += good.sum()
-                if size > 1 << 20:
-                    yield distinct(out)
-                    out, size = [], 0
-        if out:
-            yield distinct(out)
-
-    def distinct(out):
-        pair = np.unique(np.concatenate(out), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-
-    return rows.mapInArrow(pairs, "a long, b long").distinct()
+            yield from found(kept)
+
+    def found(rows):
+        labels = rows["component"].to_numpy()
+        if len(labels) < 2 or (labels == labels[0]).all():
+            return
+        tokens = [np.frombuffer(t.as_buffer(), dtype=np.uint64) for t in rows["tokens"]]
+        pairs = _joins(tokens, labels, rows["side"].to_numpy(), percent)
+        ids = rows["doc_id"].to_numpy()
+        pairs = ids[np.array(pairs, dtype=np.int64).reshape(-1, 2)]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return rows.mapInArrow(joins, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -252,7 +287,9 @@ def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def near_duplicates(documents: DataFrame, percent: int = 75, words: int = WORDS) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, percent: int = 75, words: int = WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document.
 
     Rows with a null doc_id are left out; rows that repeat a doc_id give one result each.
@@ -269,17 +306,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = WORDS)
     alone = equal.where("first = doc_id").select("doc_id")
     prefixes, sets = prefixes.join(alone, "doc_id"), sets.join(alone, "doc_id").dropDuplicates(["doc_id"])
     links = equal.where("first != doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    near = _candidates(prefixes.withColumn("component", F.col("doc_id")), percent)
-    found = checkpointed(_linked(near, sets, percent))
+    found = checkpointed(_linked(_neighbours(prefixes, percent), sets, percent))
     labels = connected_components(found).withColumnRenamed("id", "doc_id")
-    apart = (
-        prefixes.join(labels, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("mixed", F.expr("min(component) over (partition by token) < max(component) over (partition by token)"))
-        .where("mixed")
-        .join(sets.select("doc_id", "parts"), "doc_id")
-    )
-    found = found.union(checkpointed(_linked(_candidates(apart, percent), sets, percent)))
+    clusters = stored(_clusters(prefixes, labels), "components-apart")
+    found = found.union(checkpointed(_links_between(clusters, sets, percent, block_bytes)))
     components = connected_components(links.union(found)).withColumnRenamed("id", "doc_id")
     sizes = profiles.select("doc_id", F.col("n").alias("n_shingles"))
     return sizes.join(components, "doc_id", "left").select(

@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from postline.llm.components import connected_components
-from postline.llm.ngram_join import near_duplicates
+from postline.llm.ngram_join import _joins, near_duplicates
 
 
 def brute(rows):
@@ -30,7 +33,8 @@ def brute(rows):
     return {k: (len(sets[k]), root(k)) for k in keys}
 
 
-def test_equals_all_pairs(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 24, 9000])
+def test_equals_all_pairs(spark, block_bytes):
     draw = random.Random(3)
     vocabulary = [f"w{k}" for k in range(400)]
     rows, key = [], 0
@@ -44,7 +48,7 @@ def test_equals_all_pairs(spark):
             rows.append((key, " ".join(words).upper() if draw.random() < 0.1 else " ".join(words)))
     rows += [(9001, None), (9002, ""), (9003, " \n"), (9004, "one"), (9005, "ONE"), (9006, "a " * 500), (9007, "a " * 9)]
     draw.shuffle(rows)
-    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), block_bytes=block_bytes).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows)
     assert len(got) == len(rows)
 
@@ -59,3 +63,12 @@ def test_components_of_a_chain_and_a_star(spark):
     got = connected_components(spark.createDataFrame(chain + star, "x long, y long"))
     want = {k: 100 for k in range(100, 161)} | {k: 5 for k in [5, 7, *range(300, 340)]}
     assert {r.id: r.component for r in got.collect()} == want
+
+
+def test_components_are_joined_by_one_link_each():
+    draw = np.random.default_rng(1)
+    base = np.sort(draw.integers(0, 2**63, 400).astype(np.uint64))
+    for copies in (20, 100):
+        # Every copy lacks a few tokens of its own, and all of them link with each other.
+        sets = [np.delete(base, draw.integers(0, 400, 10)) for _ in range(copies)]
+        assert len(_joins(sets, np.arange(copies), np.zeros(copies, bool), 75)) == copies - 1
