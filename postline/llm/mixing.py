@@ -12,12 +12,18 @@ one task; the documents are never shuffled by their labels, however many share o
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postline.llm.common import checkpointed
 
+log = logging.getLogger(__name__)
+
+# Rounds of raking between two looks at the margins, and how close they must come.
 ROUNDS = 15
+TOLERANCE = 1e-6
 # Share of the target weights that scarce cells may miss, so that they don't hold back the whole corpus.
 MISSED = 0.01
 BROADCAST_CELLS = 100_000
@@ -43,25 +49,45 @@ def text_form(text: Column) -> Column:
 def tempered(cells: DataFrame, name: str, power: float) -> DataFrame:
     """(name, target): shares of the values of one dimension, flattened by a power from 1 (as they are) to 0."""
     sums = cells.groupBy(name).agg(F.pow(F.sum("tokens").cast("double"), power).alias("target"))
-    return sums.withColumn("target", F.expr("target / sum(target) over ()"))
+    # Without any token there is nothing to share out.
+    return sums.withColumn("target", F.expr("coalesce(target / nullif(sum(target) over (), 0), 0D)"))
+
+
+def _furthest(cells: DataFrame, names: list[str]) -> float:
+    """The greatest distance of any margin from its target."""
+    gaps = [F.max(F.expr(f"abs(_sum_{name} - coalesce(_{name}, 0))")) for name in names]
+    sums = cells.withColumns({f"_sum_{name}": F.expr(f"sum(weight) over (partition by {name})") for name in names})
+    return max((gap or 0.0 for gap in sums.agg(*gaps).first()), default=0.0)
 
 
 def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
     """`cells` (one column for each dimension, and tokens) with `weight`, summing to 1.
 
     `targets` gives (value, target share) for each dimension. Null is a value like any other. Values
-    without a target get weight 0; cells without tokens stay at 0.
+    without a target get weight 0; cells without tokens stay at 0. Raking goes on until all margins are within
+    `TOLERANCE` of their targets, or until `rounds` more rounds hardly bring them closer: then the targets can't be
+    met together on these cells (or only in the limit), and a warning says how far they are missed.
     """
     for name, target in targets.items():
         target = target.select(F.col(name).alias("_value"), F.col("target").alias(f"_{name}"))
         cells = cells.join(target, cells[name].eqNullSafe(target["_value"]), "left").drop("_value")
     cells = checkpointed(cells.coalesce(1)).coalesce(1).withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(rounds):
-        for name in targets:
-            share = F.expr(f"weight / nullif(sum(weight) over (partition by {name}), 0)")
-            cells = cells.withColumn("weight", F.coalesce(share * F.col(f"_{name}"), F.lit(0.0)))
-    total = F.expr("weight / nullif(sum(weight) over (), 0)")
-    return cells.withColumn("weight", F.coalesce(total, F.lit(0.0))).drop(*(f"_{name}" for name in targets))
+    before = None
+    while True:
+        for _ in range(rounds):
+            for name in targets:
+                share = F.expr(f"weight / nullif(sum(weight) over (partition by {name}), 0)")
+                cells = cells.withColumn("weight", F.coalesce(share * F.col(f"_{name}"), F.lit(0.0)))
+        total = F.expr("weight / nullif(sum(weight) over (), 0)")
+        cells = checkpointed(cells.withColumn("weight", F.coalesce(total, F.lit(0.0)))).coalesce(1)
+        missed = _furthest(cells, list(targets))
+        if missed <= TOLERANCE:
+            break
+        if before is not None and missed > 0.9 * before:
+            log.warning("Target shares are missed by up to %.6f", missed)
+            break
+        before = missed
+    return cells.drop(*(f"_{name}" for name in targets))
 
 
 def probabilities(weights: DataFrame) -> DataFrame:
@@ -83,7 +109,7 @@ def mixed(documents: DataFrame, dimensions: dict[str, Column], power: float = 0.
 
     `dimensions` names the margins and how to read them from a row. Targets are the corpus' own shares,
     flattened by `power`. Scarce cells are kept whole and the others in proportion, so as many tokens stay as
-    the targets allow. Documents without tokens have nothing to weigh and stay.
+    the targets allow. Documents without tokens have nothing to weigh and stay, also if no document has any.
     """
     names = [f"_margin_{k}" for k in range(len(dimensions))]
     rows = documents.drop("tokens", "probability", "sampled").withColumns(

@@ -51,6 +51,33 @@ def test_a_tiny_source_hardly_changes_the_others(spark):
     assert all(abs(after[k] - before[k]) < 0.01 for k in before)
 
 
+def test_sparse_table_is_raked_until_its_margins_hold(spark):
+    table = np.array([[90.0, 0, 1], [2, 50, 0], [0, 3, 400]])
+    rows = [(str(i), j, float(table[i, j])) for i in range(3) for j in range(3)]
+    cells = spark.createDataFrame(rows, "a string, b int, tokens double")
+    a = spark.createDataFrame([("0", 0.5), ("1", 0.3), ("2", 0.2)], "a string, target double")
+    b = spark.createDataFrame([(0, 0.45), (1, 0.33), (2, 0.22)], "b int, target double")
+    got = np.zeros((3, 3))
+    for r in raked(cells, {"a": a, "b": b}).collect():
+        got[int(r.a), r.b] = r.weight
+    np.testing.assert_allclose(got.sum(axis=1), [0.5, 0.3, 0.2], atol=2e-6)
+    np.testing.assert_allclose(got.sum(axis=0), [0.45, 0.33, 0.22], atol=2e-6)
+
+
+def test_targets_that_contradict_the_cells_are_reported(spark, caplog):
+    cells = spark.createDataFrame([("x", 0, 5.0), ("y", 1, 5.0)], "a string, b int, tokens double")
+    a = spark.createDataFrame([("x", 0.9), ("y", 0.1)], "a string, target double")
+    b = spark.createDataFrame([(0, 0.5), (1, 0.5)], "b int, target double")
+    assert raked(cells, {"a": a, "b": b}).count() == 2
+    assert "missed by up to 0.4" in caplog.text
+
+
+def test_documents_without_words_stay(spark):
+    rows = [(k, text, "big", "en") for k, text in enumerate([None, "", " \n"])]
+    given = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    assert [r.sampled for r in mixed(given, dimensions()).collect()] == [True] * 3
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixed(empty, dimensions()).collect() == []
