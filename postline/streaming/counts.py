@@ -1,13 +1,18 @@
 """Streaming jobs over the captured posts topic: running counts by language, the exact count
 changelog, the running total of distinct posts and hourly counts.
 
-Redelivered records are dropped with streaming deduplication on the post id; its state holds one
-key per distinct post (use the RocksDB state store provider for large topics). No watermark is
-set: every record counts whenever it arrives, so late records are never dropped.
+Each post counts once, however often it was delivered. Where its copies differ, the record with the greatest
+(timestamp, partition, offset) stands: when a later copy changes a post that was counted before, the old count is
+taken back and the new one added. State holds one row per distinct post (use the RocksDB state store provider for
+large topics). No watermark is set: every record counts whenever it arrives, so late records are never dropped.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +38,49 @@ HOURLY = StructType(
 )
 
 
+POSITION = ["_timestamp", "partition", "offset"]
+CHANGES = "id long, language string, datetime string, change long"
+
+
+def _changes(key: tuple, frames: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """What a trigger's copies of one post change: -1 for the record that stood, 1 for the one that stands now."""
+    old = state.get if state.exists else None
+    new = old
+    for frame in frames:
+        for row in zip(*(frame[c] for c in [*POSITION, "language", "datetime"])):
+            if new is None or row[:3] > tuple(new[:3]):
+                new = tuple(row)
+    if new is old:
+        return
+    state.update((*map(int, new[:3]), *new[3:]))
+    if old is None or tuple(old[3:]) != tuple(new[3:]):
+        rows = [(key[0], *old[3:], -1)] if old is not None else []
+        yield pd.DataFrame([*rows, (key[0], *new[3:], 1)], columns=["id", "language", "datetime", "change"])
+
+
+def standing_posts(decoded: DataFrame) -> DataFrame:
+    """Changes to the posts that stand (id, language, datetime, change): the sum of `change` over any grouping of
+    all rows so far is its number of distinct posts, each as its latest copy has it."""
+    copies = decoded.where(F.col("status").isNull()).select(
+        "id", F.unix_micros("timestamp").alias("_timestamp"), "partition", "offset", "language", "datetime"
+    )
+    state = "timestamp long, partition long, offset long, language string, datetime string"
+    return copies.groupBy("id").applyInPandasWithState(_changes, CHANGES, state, "update", "NoTimeout")
+
+
 def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded posts with a language, and the records to quarantine (with a reason)."""
+    """Decoded records, and those to quarantine (with a reason)."""
     decoded = decode_tweet_log(records)
     reason = F.coalesce(F.col("status"), F.when(F.col("language").isNull(), F.lit("null_language")))
-    good = decoded.where(reason.isNull())
     bad = decoded.where(reason.isNotNull()).select("topic", "partition", "offset", "timestamp", reason.alias("reason"))
-    return good, bad
+    return decoded, bad
+
+
+def _added(batch: DataFrame, before: DataFrame) -> DataFrame:
+    """Running counts by language after a trigger's changes."""
+    changed = batch.where("language is not null").groupBy("language").agg(F.sum("change").alias("_change"))
+    count = F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("_change"), F.lit(0))
+    return before.join(changed, "language", "full").select("language", count.alias("count"))
 
 
 def language_counts_stream(
@@ -52,18 +93,21 @@ def language_counts_stream(
     threshold: int = LEADERBOARD_THRESHOLD,
 ) -> list[StreamingQuery]:
     """Running count of distinct posts per language; languages above `threshold` are upserted
-    into the counts table after every trigger. Returns the counting and quarantine queries."""
-    good, bad = _split(records)
-    counts = good.select("id", "language").dropDuplicates(["id"]).groupBy("language").count()
+    into the counts table after every trigger, and leave it if a later copy of a post takes them below. The counts
+    of all languages are kept with the checkpoint. Returns the counting and quarantine queries."""
+    decoded, bad = _split(records)
     table = VersionedTable(spark, counts_path, COUNTS)
+    totals = VersionedTable(spark, f"{checkpoint}/totals", COUNTS)
 
     def upsert(batch: DataFrame, epoch: int, writer: str) -> None:
-        passing = batch.where(F.col("count") > threshold).select("language", "count")
-        merged = table.read().unionByName(passing).groupBy("language").agg(F.max("count").alias("count"))
-        table.write(merged, epoch, writer)
+        totals.write(_added(batch, totals.read()), epoch, writer)
+        changed = totals.read().join(batch.select("language").distinct(), "language", "left_semi")
+        others = table.read().join(changed, "language", "left_anti")
+        table.write(others.unionByName(changed.where(F.col("count") > threshold)), epoch, writer)
 
     main = (
-        counts.writeStream.outputMode("update")
+        standing_posts(decoded)
+        .writeStream.outputMode("update")
         .foreachBatch(each_batch(upsert))
         .option("checkpointLocation", f"{checkpoint}/counts")
         .trigger(**trigger)
@@ -88,19 +132,19 @@ def count_changelog_stream(
     Each trigger numbers its new posts within their language in id order (spread over id ranges),
     adds the counts reached in earlier triggers, appends the changelog rows as its own batch and
     stores the new counts as a new version; a replayed trigger adds nothing twice, and a new
-    checkpoint, which reads the topic from its start, counts from zero. With
-    `topic_path`, the changelog is also published there as keyed Avro count messages.
+    checkpoint, which reads the topic from its start, counts from zero. A post whose later copy changes its
+    language gets a new row there, and the language it leaves counts one less from then on. With `topic_path`, the changelog is also published there as keyed Avro count messages.
     """
-    good, bad = _split(records)
-    posts = good.select("id", "language").dropDuplicates(["id"])
+    decoded, bad = _split(records)
     counts = VersionedTable(spark, counts_path, COUNTS)
     out = BatchAppendTable(spark, changelog_path)
     topic = BatchAppendTable(spark, topic_path) if topic_path else None
 
     def emit(batch: DataFrame, epoch: int, writer: str) -> None:
-        before = counts.read(writer).withColumnRenamed("count", "_before")
-        bucket = range_bucket(batch, "id")
-        ranked = rank_within(batch, ["language"], ["id"], bucket, out="_n")
+        gone = _added(batch.where("change < 0"), counts.read(writer))
+        before = gone.withColumnRenamed("count", "_before")
+        posts = batch.where("change > 0 and language is not null").select("id", "language")
+        ranked = rank_within(posts, ["language"], ["id"], range_bucket(posts, "id"), out="_n")
         numbered = ranked.join(before, "language", "left").withColumn(
             "_n", F.col("_n") + F.coalesce(F.col("_before"), F.lit(0))
         )
@@ -111,14 +155,12 @@ def count_changelog_stream(
         if topic is not None:
             topic.write(count_topic_records(changelog).withColumn("topic", F.lit("counts")), epoch, writer)
         changelog.unpersist()
-        added = batch.groupBy("language").agg(F.count(F.lit(1)).alias("_added"))
-        merged = before.join(added, "language", "full").select(
-            "language", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count")
-        )
-        counts.write(merged, epoch, writer)
+        counts.write(_added(batch, counts.read(writer)), epoch, writer)
 
     main = (
-        posts.writeStream.foreachBatch(each_batch(emit))
+        standing_posts(decoded)
+        .writeStream.outputMode("update")
+        .foreachBatch(each_batch(emit))
         .option("checkpointLocation", f"{checkpoint}/changelog")
         .trigger(**trigger)
         .start()
@@ -148,19 +190,21 @@ def hourly_language_counts_stream(
 ) -> list[StreamingQuery]:
     """Distinct posts per (hour of post time, language), late records included.
 
-    The table grows with time, so each trigger appends only the (hour, language) counts it changed,
-    as its own batch; counts only grow, and `read_hourly_counts` takes the greatest per key.
+    The table grows with time, so each trigger appends only what it changed, as its own batch;
+    `read_hourly_counts` adds the changes up.
     """
-    decoded = decode_tweet_log(records).where(F.col("status").isNull())
-    posts = decoded.select("id", "language", "datetime").dropDuplicates(["id"])
-    hourly = posts.select(utc_hour(parse_time("datetime")).alias("hour"), "language").where(
-        F.col("hour").isNotNull() & F.col("language").isNotNull()
-    )
-    counts = hourly.groupBy("hour", "language").count().select("hour", "language", "count")
     table = BatchAppendTable(spark, counts_path)
+
+    def append(batch: DataFrame, epoch: int, writer: str) -> None:
+        hourly = batch.select(utc_hour(parse_time("datetime")).alias("hour"), "language", "change")
+        changed = hourly.where("hour is not null and language is not null").groupBy("hour", "language")
+        # The time of writing tells which stream wrote last.
+        table.write(changed.agg(F.sum("change").alias("count")), epoch, writer, F.max(F.lit(time.time_ns())))
+
     q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(each_batch(table.write))
+        standing_posts(decode_tweet_log(records))
+        .writeStream.outputMode("update")
+        .foreachBatch(each_batch(append))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(**trigger)
         .start()
@@ -169,6 +213,10 @@ def hourly_language_counts_stream(
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Current (hour, language, count) rows of a table kept by `hourly_language_counts_stream`."""
-    updates = BatchAppendTable(spark, counts_path).read(HOURLY)
-    return updates.groupBy("hour", "language").agg(F.max("count").alias("count"))
+    """Current (hour, language, count) rows of a table kept by `hourly_language_counts_stream`.
+
+    A stream with a new checkpoint counts from zero, so only the changes of the latest one count."""
+    table = BatchAppendTable(spark, counts_path)
+    latest = table.commits.read().orderBy(F.desc("noted")).first()
+    changes = table.read(HOURLY, writer=latest["writer"] if latest else None)
+    return changes.groupBy("hour", "language").agg(F.sum("count").alias("count")).where("count > 0")

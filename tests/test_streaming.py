@@ -26,7 +26,7 @@ from tests.compare import assert_same_rows
 T0 = dt.datetime(2024, 1, 1)
 
 
-def _land(spark, folder: str, name: str, posts: list[tuple]) -> None:
+def _land(spark, folder: str, name: str, posts: list[tuple], at: dt.datetime = T0) -> None:
     """Write posts (id, language) as posts-topic records, one file per call."""
     df = spark.createDataFrame(
         [(i, f"text {i}", lang, "web", "2024-01-01 00:00:00+00") for i, lang in posts], TWEETS
@@ -37,7 +37,7 @@ def _land(spark, folder: str, name: str, posts: list[tuple]) -> None:
         F.lit("pgtweets").alias("topic"),
         F.lit(0).alias("partition"),
         F.col("id").alias("offset"),
-        F.lit(T0).alias("timestamp"),
+        F.lit(at).alias("timestamp"),
     )
     records.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
@@ -67,6 +67,32 @@ def test_running_counts_cross_the_threshold_and_resume(spark, scratch):
     assert [tuple(r) for r in VersionedTable(spark, counts, SC.COUNTS).read().collect()] == [("en", 8)]
 
 
+def test_latest_copy_of_a_post_stands_in_all_counts(spark, scratch):
+    """Seven posts are first sent with language Unknown and later as en, in one trigger or in several."""
+    unknown, known = ([(i, language) for i in range(1, 8)] for language in ("Unknown", "en"))
+    later, latest = T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)
+    for case, steps in {
+        "together": [[("a", unknown, T0), ("b", known, later)]],
+        "apart": [[("a", unknown, T0)], [("b", known, later)]],
+        "late": [[("b", known, later)], [("a", unknown, T0)]],
+        "lost": [[("b", known, later)], [("a", [(1, None)], latest)], [("c", [(1, "en")], latest + dt.timedelta(1))]],
+    }.items():
+        work = f"{scratch}/{case}"
+        for step in steps:
+            for name, posts, at in step:
+                _land(spark, f"{work}/in", name, posts, at)
+            records = _stream(spark, f"{work}/in")
+            wait_all(
+                SC.language_counts_stream(spark, records, f"{work}/counts", f"{work}/q1", f"{work}/ck1")
+                + SC.count_changelog_stream(spark, records, f"{work}/log", f"{work}/n", f"{work}/q2", f"{work}/ck2")
+                + SC.hourly_language_counts_stream(spark, records, f"{work}/hourly", f"{work}/ck3")
+            )
+        assert [tuple(r) for r in VersionedTable(spark, f"{work}/counts", SC.COUNTS).read().collect()] == [("en", 7)], case
+        reached = VersionedTable(spark, f"{work}/n", SC.COUNTS).read().where(F.col("count") > 0).collect()
+        assert [tuple(r) for r in reached] == [("en", 7)], case
+        assert [tuple(r)[1:] for r in SC.read_hourly_counts(spark, f"{work}/hourly").collect()] == [("en", 7)], case
+
+
 def test_exact_changelog_across_triggers_and_restart(spark, scratch):
     landing = f"{scratch}/landing"
     out = f"{scratch}/changelog"
