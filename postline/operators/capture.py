@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postline.functions.avro import tweet_avro_value
 from postline.operators.ranking import range_bucket, rank_within
+from postline.operators.topic_log import TWEET_FIELDS, distinct_tweets
 
 TOPIC_PREFIX = "pg"
 CAPTURE_CONNECTOR = "pg-source"
@@ -65,3 +66,37 @@ def route_tables(tables: dict[str, DataFrame], prefix: str = TOPIC_PREFIX) -> Da
     for more in routed[1:]:
         out = out.unionByName(more)
     return out
+
+
+def missed_posts(tweets: DataFrame, decoded: DataFrame, hi: int) -> DataFrame:
+    """Posts up to id `hi` that the decoded topic lacks or whose latest copy there differs from the table.
+
+    id, reason ('missing' or 'changed') and the framed Avro value to publish. Fields are compared exactly, null
+    being equal to null only.
+    """
+    copies = distinct_tweets(decoded).select(
+        F.col("id").alias("_copy"), F.struct(*TWEET_FIELDS).alias("_fields")
+    )
+    rows = capture_range(tweets, None, hi)
+    both = rows.join(copies, rows["id"] == copies["_copy"], "left")
+    same = F.struct(*TWEET_FIELDS).eqNullSafe(F.col("_fields"))
+    reason = F.when(F.col("_copy").isNull(), "missing").when(~same, "changed")
+    return both.select("id", reason.alias("reason"), tweet_avro_value().alias("value")).where("reason is not null")
+
+
+def as_topic_records(messages: DataFrame, log: DataFrame, topic: str) -> DataFrame:
+    """`messages` (id, value) as records that follow those of `log`: in id order after the last offset of
+    partition 0, and no earlier than any record, so that they are the latest copies of their posts."""
+    end = log.agg(
+        F.coalesce(F.max(F.when(F.col("partition") == 0, F.col("offset"))), F.lit(-1)).alias("_offset"),
+        F.greatest(F.max("timestamp") + F.expr("interval 1 microsecond"), F.current_timestamp()).alias("timestamp"),
+    )
+    ranked = rank_within(messages.select("id", "value"), [], ["id"], range_bucket(messages, "id"), out="_rank")
+    return ranked.crossJoin(F.broadcast(end)).select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.col("_offset") + F.col("_rank")).alias("offset"),
+        "timestamp",
+    )

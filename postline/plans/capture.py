@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from postline.operators import capture as CP
+from postline.operators.topic_log import decode_tweet_log
 from postline.schemas import TWEETS
 from postline.session import fresh_dir
 from postline.sources.tables import read_table
-from postline.sources.versioned import AppendLog, BatchAppendTable
+from postline.sources.versioned import AppendLog, BatchAppendTable, empty_frame
 
 CAPTURE_LEDGER = StructType(
     [
@@ -31,6 +32,9 @@ CAPTURE_LEDGER = StructType(
         StructField("lo", LongType()),
     ]
 )
+MISSED = StructType(
+    [StructField("id", LongType()), StructField("reason", StringType()), StructField("value", BinaryType())]
+)
 # Rows as published: the post, the topic and the Avro message.
 PUBLISHED = StructType(TWEETS.fields + [StructField("topic", StringType()), StructField("value", BinaryType())])
 
@@ -164,6 +168,38 @@ def catch_up(
     )
 
 
+def republish_missed(
+    spark: SparkSession,
+    tweets: DataFrame,
+    log: DataFrame,
+    state: CaptureState,
+    topic_path: str | None,
+    topic_format: str = "parquet",
+    options: dict[str, str] | None = None,
+    connector: str = CP.CAPTURE_CONNECTOR,
+    table: str = CP.CAPTURE_TABLE,
+) -> DataFrame:
+    """Publish again every captured post that the topic `log` lacks or holds with other fields.
+
+    Incremental capture never looks below its point, so it can't repair rows that were lost or changed since. The
+    records go to `topic_path` in `topic_format` with `options` (for "kafka", without a path, the topic is named by
+    the records). The capture point stays. Returns id, reason and value of what was published; once the topic holds
+    it, a second run publishes nothing.
+    """
+    latest = state.latest(connector, table)
+    hi = latest["last_id"] if latest else None
+    if hi is None:
+        return empty_frame(spark, MISSED)
+    # What is missing is decided once and stored, as it looks different after publishing.
+    plan = fresh_dir(spark, "missed-posts")
+    CP.missed_posts(tweets, decode_tweet_log(log), hi).write.parquet(plan)
+    missed = spark.read.schema(MISSED).parquet(plan)
+    if not missed.isEmpty():
+        records = CP.as_topic_records(missed, log, CP.topic_name(table))
+        records.write.format(topic_format).options(**(options or {})).mode("append").save(topic_path)
+    return missed
+
+
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -189,6 +225,13 @@ def capture_catch_up(spark: SparkSession, folder: str, round_size: int = CP.ROUN
     return catch_up(spark, tweets, _seeded_state(spark, folder, work), f"{work}/topic", round_size)
 
 
+def republish_missed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the captured topic: publish posts again that it lacks or that changed in the table since."""
+    work = fresh_dir(spark, "republish")
+    tables = read_table(spark, folder, "tweets"), read_table(spark, folder, "tweet_log", per_row_work=True)
+    return republish_missed(spark, *tables, _seeded_state(spark, folder, work), f"{work}/topic")
+
+
 CAPTURE_CATCH_UP_SQL = """
 WITH point AS (SELECT max_by(last_id, committed_at) AS lo FROM capture_state WHERE connector = 'pg-source'),
 rows AS (SELECT id FROM tweets, point WHERE point.lo IS NULL OR id > point.lo)
