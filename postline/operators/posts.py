@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.functions.text import UNKNOWN, normalize_field, word_bucket, word_count
+from postline.functions.text import UNKNOWN, normalize_field, spaced, word_bucket, word_count
 from postline.operators.ranking import top_k_per_group, with_position
 
 # A language must have strictly more posts than this to enter the leaderboard and counts table.
@@ -141,3 +141,20 @@ def duplicate_texts(tweets: DataFrame) -> DataFrame:
         F.count_distinct("language").alias("languages"),
     )
     return grouped.where(F.col("copies") >= 2)
+
+
+def distinctive_words(tweets: DataFrame, k: int = 20) -> DataFrame:
+    """Per language the `k` words that mark it most: how often they occur, weighted by how few languages have them.
+
+    score = occurrences * ln(languages with words / languages with the word), rounded to 6 decimals; words that every
+    language has score 0 and are left out. Ties go by the word.
+    """
+    found = F.explode(F.regexp_extract_all(spaced("text"), F.lit("[^ ]+"), F.lit(0)))
+    words = tweets.select(normalize_field("language").alias("language"), found.alias("word"))
+    counts = words.groupBy("language", "word").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("_having"))
+    languages = counts.agg(F.count_distinct("language").alias("_languages"))
+    score = F.round(F.col("occurrences") * F.log(F.col("_languages") / F.col("_having")), 6)
+    scored = counts.join(spread, "word").crossJoin(F.broadcast(languages)).withColumn("score", score).where("score > 0")
+    ranked = top_k_per_group(scored, ["language"], [F.desc("score"), "word"], k, out="position")
+    return ranked.select("language", "position", "word", "occurrences", "score")

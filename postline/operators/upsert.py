@@ -45,3 +45,17 @@ def upsert_latest(
     both = table.select(*cols).unionByName(updates.select(*cols))
     order = record_position(*position_cols)
     return latest_by(both, key_cols, order, [*value_cols, *position_cols])
+
+
+def newer_rows(
+    table: DataFrame,
+    updates: DataFrame,
+    key: str = "language",
+    value_cols: tuple[str, ...] = ("words", "created_at"),
+    position_cols: tuple[str, str, str] = ("pos_timestamp", "pos_partition", "pos_offset"),
+) -> DataFrame:
+    """The rows that upserting `updates` writes: each key's latest update, unless `table` holds it or a later one."""
+    order = record_position(*position_cols)
+    latest = latest_by(updates, [key], order, [*value_cols, *position_cols]).withColumn("_new", F.struct(*order))
+    held = table.select(key, F.struct(*order).alias("_held"))
+    return latest.join(held, key, "left").where("_held is null or _new > _held").drop("_new", "_held")

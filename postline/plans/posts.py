@@ -9,7 +9,7 @@ from postline.operators import sketches as S
 from postline.operators import timeline as T
 from postline.operators.capture import tweets_to_avro as _tweets_to_avro
 from postline.operators.word_counts import word_count_envelopes as _word_count_envelopes
-from postline.plans.sql import norm, parsed, words
+from postline.plans.sql import WORD_RE, norm, parsed, words
 from postline.sources.tables import read_table
 
 
@@ -287,3 +287,25 @@ def word_count_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 def tweets_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Every post encoded as the Avro message capture publishes."""
     return _tweets_to_avro(_tweets(spark, folder, per_row_work=True))
+
+
+def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words that mark each language most."""
+    return P.distinctive_words(_tweets(spark, folder, per_row_work=True))
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH words AS (
+    SELECT {norm("language")} AS language, unnest(regexp_extract_all(text, '{WORD_RE}')) AS word FROM tweets
+), counts AS (
+    SELECT language, word, count(*) AS occurrences FROM words GROUP BY ALL
+), scored AS (
+    SELECT *, round(occurrences * ln((SELECT count(DISTINCT language) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM counts
+), ranked AS (
+    SELECT language, CAST(row_number() OVER (PARTITION BY language ORDER BY score DESC, word) AS INTEGER) AS position,
+           word, occurrences, score
+    FROM scored WHERE score > 0
+)
+SELECT * FROM ranked WHERE position <= 20
+"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from postline.operators.panels import language_panel
 from postline.operators.topic_log import decode_tweet_log
-from postline.operators.upsert import upsert_latest
+from postline.operators.upsert import newer_rows, upsert_latest
 from postline.operators.word_counts import (
     POSITION_COLS,
     as_sink_table,
@@ -40,6 +40,16 @@ PANEL = StructType(
         StructField("metric", StringType()),
     ]
 )
+# Every row the sink wrote, with the trigger that wrote it and the record it came from.
+HISTORY = StructType(
+    [
+        StructField("trigger", LongType()),
+        *WORD_COUNT_TABLE.fields[:3],
+        StructField("timestamp", TimestampType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+    ]
+)
 # Names the write of the rows the sink starts from.
 SEED = "seed"
 
@@ -73,10 +83,21 @@ def word_count_messages_stream(
     return [main, quarantine(bad, quarantine_path, f"{checkpoint}/quarantine", trigger)]
 
 
-def seed_word_count_table(spark: SparkSession, table_path: str, state: DataFrame) -> VersionedTable:
-    """Start the word-count table from stored rows, unless it already holds rows."""
+def _versions(rows: DataFrame, trigger: int) -> DataFrame:
+    """Rows of the word-count table as rows of its history."""
+    position = [F.col(c).alias(f.name) for c, f in zip(POSITION_COLS, HISTORY.fields[-3:])]
+    return rows.select(F.lit(trigger).cast("long").alias("trigger"), "language", "words", "created_at", *position)
+
+
+def seed_word_count_table(
+    spark: SparkSession, table_path: str, state: DataFrame, history_path: str | None = None
+) -> VersionedTable:
+    """Start the word-count table from stored rows, unless it already holds rows. In the history they are what
+    trigger 0 wrote."""
     table = VersionedTable(spark, table_path, WORD_COUNT_TABLE)
     if table.read().isEmpty():
+        if history_path:
+            BatchAppendTable(spark, history_path).write(_versions(as_sink_table(state), 0), 0, SEED)
         table.write(as_sink_table(state), writer=SEED)
     return table
 
@@ -89,23 +110,28 @@ def word_count_sink_stream(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     panel_path: str | None = None,
+    history_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Upsert each trigger's valid word-count records into the word-count table by language, the
     record with the greatest (timestamp, partition, offset) winning and an older record never
     overwriting a newer row; invalid records go to the quarantine. With `panel_path`, the language
-    panel is recomputed from the new table after each upsert. The table must be seeded first."""
+    panel is recomputed from the new table after each upsert. With `history_path`, every row that a trigger writes
+    is also kept there for good (triggers count from 1). The table must be seeded first."""
     table = VersionedTable(spark, table_path, WORD_COUNT_TABLE)
     panel = VersionedTable(spark, panel_path, PANEL) if panel_path else None
     rejects = BatchAppendTable(spark, quarantine_path)
+    history = BatchAppendTable(spark, history_path) if history_path else None
 
     def upsert(batch: DataFrame, epoch: int, writer: str) -> None:
         # Envelopes are parsed once for the upsert and the quarantine.
         records = word_count_log_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = records.where(F.col("reason").isNull())
-            merged = upsert_latest(
-                table.read(), as_sink_updates(valid), ["language"], ["words", "created_at"], POSITION_COLS
-            )
+            before, updates = table.read(), as_sink_updates(valid)
+            if history is not None:
+                # Before the table moves on, so that a replayed trigger finds its versions stored.
+                history.write(_versions(newer_rows(before, updates), epoch + 1), epoch, writer)
+            merged = upsert_latest(before, updates, ["language"], ["words", "created_at"], POSITION_COLS)
             rejects.write(
                 records.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), epoch, writer
             )
