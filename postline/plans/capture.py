@@ -19,7 +19,7 @@ from postline.operators.topic_log import decode_tweet_log
 from postline.schemas import TWEETS
 from postline.session import fresh_dir
 from postline.sources.tables import read_table
-from postline.sources.versioned import AppendLog, BatchAppendTable, empty_frame
+from postline.sources.versioned import BatchAppendTable, CommitLog, empty_frame
 
 CAPTURE_LEDGER = StructType(
     [
@@ -44,7 +44,7 @@ class CaptureState:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.ledger = AppendLog(spark, path, CAPTURE_LEDGER)
+        self.ledger = CommitLog(spark, path, CAPTURE_LEDGER)
 
     def seed(self, state: DataFrame) -> None:
         """Start the log from a stored state table (connector, table_name, last_id, committed_at)."""
@@ -130,8 +130,7 @@ def catch_up(
 
     The rounds are planned and their records prepared in one distributed pass (each row's round follows
     from its rank above the point). They are then published one after the other, each with its capture point
-    stored before the next. That takes two small writes a round, so raise `round_size` for large backlogs.
-    Returns (id, round) of the
+    stored before the next, which takes two small files a round and no Spark job. Returns (id, round) of the
     published rows, where runs left over from an earlier start count as rounds.
     """
     latest = state.latest(connector, table)

@@ -12,11 +12,16 @@ same rows.
 
 from __future__ import annotations
 
+import io
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 JOB = "job"
@@ -29,6 +34,8 @@ COMMITS = StructType(
         StructField("noted", LongType()),
     ]
 )
+# Which folder of a keyed table holds each of its buckets.
+HELD = StructType([StructField("bucket", IntegerType()), StructField("folder", StringType())])
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -64,11 +71,92 @@ class AppendLog:
             return empty_frame(self.spark, self.schema)
 
 
+class _SmallFiles:
+    """Parquet files of a few rows, listed and written through the storage's own interface, without a Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._storage = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def entries(self, folder: str, pattern: str = "[^._]*"):
+        """What `folder` holds under names like `pattern` (by default what isn't hidden). The storage filters, as
+        each look at an entry from here costs a call."""
+        if not self._storage.exists(self._path(folder)):
+            return []
+        return self._storage.listStatus(self._path(folder), self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+    def put(self, folder: str, schema: StructType, rows: list[tuple]) -> None:
+        """Add a file with `rows` to `folder`. It is written under a hidden name first, so readers see all or nothing."""
+        data = io.BytesIO()
+        table = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(table, to_arrow_schema(schema)), data)
+        name = f"{uuid.uuid4().hex}.parquet"
+        hidden = self._path(f"{folder}/_{name}")
+        stream = self._storage.create(hidden)
+        try:
+            stream.write(data.getvalue())
+        finally:
+            stream.close()
+        if not self._storage.rename(hidden, self._path(f"{folder}/{name}")):
+            raise OSError(f"could not add {name} to {folder}")
+
+
+class CommitLog:
+    """A log of small rows. Reading it and adding to it cost the same however long it has grown.
+
+    Its files lie in numbered parts. Once a part holds `PART_FILES` files, the next one is opened with a file that
+    repeats everything before it. Readers take the last two parts, so they also see what a slower writer still adds
+    to the older one; a row may therefore come more than once. Files are seen whole or not at all.
+    """
+
+    PART_FILES = 50
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._files = _SmallFiles(spark, path)
+
+    def _part(self, number: int) -> str:
+        return f"{self.path}/{number:012d}"
+
+    def _parts(self) -> list[tuple[int, int]]:
+        """(number, files) of the last two parts that hold files, the last one first."""
+        found = []
+        for number in range(len(self._files.entries(self.path)) - 1, -1, -1):
+            files = len(self._files.entries(self._part(number)))
+            if files:
+                found.append((number, files))
+            if len(found) == 2:
+                break
+        return found
+
+    def _open_part(self) -> str:
+        parts = self._parts()
+        last, files = parts[0] if parts else (0, 0)
+        if files < self.PART_FILES:
+            return self._part(last)
+        self.read().distinct().coalesce(1).write.mode("append").parquet(self._part(last + 1))
+        return self._part(last + 1)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).coalesce(1).write.mode("append").parquet(self._open_part())
+
+    def append_row(self, *values) -> None:
+        """Add one row without a Spark job."""
+        self._files.put(self._open_part(), self.schema, [values])
+
+    def read(self) -> DataFrame:
+        parts = [self._part(number) for number, _ in self._parts()]
+        return self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_frame(self.spark, self.schema)
+
+
 class _CommittedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.commits = AppendLog(spark, f"{path}/_commits", COMMITS)
+        self.commits = CommitLog(spark, f"{path}/_commits", COMMITS)
 
     def exists(self) -> bool:
         try:
@@ -83,10 +171,20 @@ class _CommittedTable:
     def committed(self, batch: int, writer: str = JOB) -> bool:
         return not self.commits.read().where((F.col("writer") == writer) & (F.col("batch") == batch)).isEmpty()
 
+    def _latest(self, writer: str | None = None):
+        """The commit of the latest version (by `writer`, when given)."""
+        commits = self.commits.read()
+        if writer is not None:
+            commits = commits.where(F.col("writer") == writer)
+        return commits.orderBy(F.desc("version"), "write").first()
+
+    def _next_batch(self, writer: str) -> int:
+        last = self.last_batch(writer)
+        return 0 if last is None else last + 1
+
     def _write(self, df: DataFrame, batch: int | None, writer: str, version: int | None, note: Column | None) -> None:
         if batch is None:
-            last = self.last_batch(writer)
-            batch = 0 if last is None else last + 1
+            batch = self._next_batch(writer)
         elif self.committed(batch, writer):
             df.write.format("noop").mode("overwrite").save()
             return
@@ -107,12 +205,6 @@ class VersionedTable(_CommittedTable):
         super().__init__(spark, path)
         self.schema = schema
 
-    def _latest(self, writer: str | None = None):
-        commits = self.commits.read()
-        if writer is not None:
-            commits = commits.where(F.col("writer") == writer)
-        return commits.orderBy(F.desc("version"), "write").first()
-
     def latest_version(self) -> int | None:
         latest = self._latest()
         return None if latest is None else latest["version"]
@@ -132,6 +224,70 @@ class VersionedTable(_CommittedTable):
         self._write(rows, batch, writer, 0 if version is None else version + 1, None)
 
 
+class KeyedTable(_CommittedTable):
+    """A keyed table of any size, of which an upsert rewrites only the parts that hold its keys.
+
+    Rows lie in hash buckets of their key. Each version lists the folder that holds each bucket, so buckets without
+    a changed key stay where they are. A table keeps the number of `buckets` it was made with; choose it so that
+    one bucket is a comfortable file (about 100 MB), as each is rewritten by one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], buckets: int = 256):
+        super().__init__(spark, path)
+        self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+
+    def _held(self, latest) -> dict[int, str]:
+        """The folder of each bucket that has rows: at most one entry for each bucket."""
+        if latest is None:
+            return {}
+        rows = self.spark.read.schema(HELD).parquet(f"{self.path}/write={latest['write']}/_held")
+        return {row["bucket"]: row["folder"] for row in rows.collect()}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def read(self) -> DataFrame:
+        """Rows of the latest version; empty when there is none."""
+        return self._rows(list(self._held(self._latest()).values()))
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: int | None = None,
+        writer: str = JOB,
+    ) -> list[int]:
+        """Store `merge(stored, changes)` as the next version, unless `writer` has committed `batch`. `stored` are
+        the rows of the buckets that `changes` fall into; a key that `merge` leaves out is deleted. `changes` are
+        read twice and must be the same both times. Returns the rewritten buckets."""
+        if batch is None:
+            batch = self._next_batch(writer)
+        elif self.committed(batch, writer):
+            return []
+        latest = self._latest()
+        buckets = self.buckets if latest is None else latest["noted"]
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        touched = sorted(row[0] for row in changes.select(bucket).distinct().collect())
+        held = self._held(latest)
+        stored = self._rows([held[b] for b in touched if b in held])
+        merged = merge(stored, changes).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        name = f"w{uuid.uuid4().hex}"
+        folder = f"{self.path}/write={name}"
+        merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        files = _SmallFiles(self.spark, self.path)
+        kept = {b: f for b, f in held.items() if b not in touched}
+        for entry in files.entries(folder, "_bucket=*"):
+            b = entry.getPath().getName()
+            kept[int(b.split("=")[1])] = f"write={name}/{b}"
+        files.put(f"{folder}/_held", HELD, sorted(kept.items()))
+        self.commits.append_row(writer, batch, name, 0 if latest is None else latest["version"] + 1, buckets)
+        return touched
+
+
 class BatchAppendTable(_CommittedTable):
     """An append-only table of any size, written one batch at a time."""
 
