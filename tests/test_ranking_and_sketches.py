@@ -71,7 +71,10 @@ def test_sketches_within_tolerance(spark, data_dir):
     tweets = read_table(spark, folder, "tweets")
     rows = brute.rows(folder, "tweets")
     n = len(rows)
-    norm = lambda v: "Unknown" if v in (None, "") else v
+
+    def norm(v):
+        return "Unknown" if v in (None, "") else v
+
     sources: dict = {}
     for r in rows:
         sources.setdefault(norm(r["language"]), set()).add(norm(r["source"]))

@@ -52,9 +52,10 @@ BATCH_1 = [(7, "en"), (8, "fr"), (9, "en")]
 
 def test_running_counts_cross_the_threshold_and_resume(spark, scratch):
     landing, counts = f"{scratch}/landing", f"{scratch}/counts"
-    run = lambda: wait_all(
-        SC.language_counts_stream(spark, _stream(spark, landing), counts, f"{scratch}/q", f"{scratch}/ck")
-    )
+
+    def run():
+        wait_all(SC.language_counts_stream(spark, _stream(spark, landing), counts, f"{scratch}/q", f"{scratch}/ck"))
+
     _land(spark, landing, "b0", BATCH_0)
     run()
     assert VersionedTable(spark, counts, SC.COUNTS).read().collect() == []
@@ -96,9 +97,12 @@ def test_latest_copy_of_a_post_stands_in_all_counts(spark, scratch):
 def test_exact_changelog_across_triggers_and_restart(spark, scratch):
     landing = f"{scratch}/landing"
     out = f"{scratch}/changelog"
-    run = lambda: wait_all(
-        SC.count_changelog_stream(spark, _stream(spark, landing), out, f"{scratch}/counts", f"{scratch}/q", f"{scratch}/ck")
-    )
+
+    def run():
+        wait_all(
+            SC.count_changelog_stream(spark, _stream(spark, landing), out, f"{scratch}/counts", f"{scratch}/q", f"{scratch}/ck")
+        )
+
     _land(spark, landing, "b0", BATCH_0)
     run()
     _land(spark, landing, "b1", BATCH_1)
@@ -190,9 +194,12 @@ def test_csv_stream_limits_files_and_restarts_without_duplicates(spark, scratch)
         spark.createDataFrame(rows, CSV_RECORDS).coalesce(1).write.parquet(f"{landing}/{i:03d}")
 
     paths = IngestPaths.under(f"{scratch}/out")
-    run = lambda: SI.csv_ingest_stream(
-        spark, read_folder_stream(spark, f"{landing}/*", CSV_RECORDS, 1), paths, f"{scratch}/ck"
-    ).awaitTermination()
+
+    def run():
+        SI.csv_ingest_stream(
+            spark, read_folder_stream(spark, f"{landing}/*", CSV_RECORDS, 1), paths, f"{scratch}/ck"
+        ).awaitTermination()
+
     land(0)
     land(1)
     run()
@@ -212,9 +219,12 @@ def test_feed_stream_drops_copies_from_later_triggers(spark, scratch):
     second = [(1, "c", '{"text": "a", "lang": "en"}'), (3, "c", '{"text": "c", "source": "web"}')]
     spark.createDataFrame(first, FEED_MESSAGES).coalesce(1).write.parquet(f"{landing}/000")
     paths = IngestPaths.under(f"{scratch}/out")
-    run = lambda: SI.feed_ingest_stream(
-        spark, read_folder_stream(spark, f"{landing}/*", FEED_MESSAGES), paths, f"{scratch}/ck"
-    ).awaitTermination()
+
+    def run():
+        SI.feed_ingest_stream(
+            spark, read_folder_stream(spark, f"{landing}/*", FEED_MESSAGES), paths, f"{scratch}/ck"
+        ).awaitTermination()
+
     run()
     spark.createDataFrame(second, FEED_MESSAGES).coalesce(1).write.parquet(f"{landing}/001")
     run()
