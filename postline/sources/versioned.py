@@ -75,16 +75,19 @@ class _SmallFiles:
     """Parquet files of a few rows, listed and written through the storage's own interface, without a Spark job."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        # Kept, as finding a class by its name costs a call for each part of the name.
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+        self._shown = self._filter("[^._]*")
         self._storage = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def entries(self, folder: str, pattern: str = "[^._]*"):
+    def entries(self, folder: str, pattern: str | None = None):
         """What `folder` holds under names like `pattern` (by default what isn't hidden). The storage filters, as
         each look at an entry from here costs a call."""
-        if not self._storage.exists(self._path(folder)):
+        path = self._path(folder)
+        if not self._storage.exists(path):
             return []
-        return self._storage.listStatus(self._path(folder), self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return self._storage.listStatus(path, self._filter(pattern) if pattern else self._shown)
 
     def put(self, folder: str, schema: StructType, rows: list[tuple]) -> None:
         """Add a file with `rows` to `folder`. It is written under a hidden name first, so readers see all or nothing."""
@@ -121,19 +124,19 @@ class CommitLog:
     def _part(self, number: int) -> str:
         return f"{self.path}/{number:012d}"
 
-    def _parts(self) -> list[tuple[int, int]]:
-        """(number, files) of the last two parts that hold files, the last one first."""
+    def _parts(self, wanted: int) -> list[tuple[int, int]]:
+        """(number, files) of the last `wanted` parts that hold files, the last one first."""
         found = []
         for number in range(len(self._files.entries(self.path)) - 1, -1, -1):
             files = len(self._files.entries(self._part(number)))
             if files:
                 found.append((number, files))
-            if len(found) == 2:
+            if len(found) == wanted:
                 break
         return found
 
     def _open_part(self) -> str:
-        parts = self._parts()
+        parts = self._parts(1)
         last, files = parts[0] if parts else (0, 0)
         if files < self.PART_FILES:
             return self._part(last)
@@ -148,7 +151,7 @@ class CommitLog:
         self._files.put(self._open_part(), self.schema, [values])
 
     def read(self) -> DataFrame:
-        parts = [self._part(number) for number, _ in self._parts()]
+        parts = [self._part(number) for number, _ in self._parts(2)]
         return self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_frame(self.spark, self.schema)
 
 
