@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -77,6 +77,29 @@ class CaptureState:
     def record(self, connector: str, table: str, run: int, status: str, lo: int | None, last_id: int | None) -> None:
         self.ledger.append_row(connector, table, last_id, dt.datetime.now(dt.timezone.utc), run, status, lo)
 
+    def _runs(self, connector: str, table: str, points: DataFrame, status: str, lo: Column) -> DataFrame:
+        return points.select(
+            F.lit(connector).alias("connector"),
+            F.lit(table).alias("table_name"),
+            "last_id",
+            F.current_timestamp().alias("committed_at"),
+            F.col("batch").alias("run"),
+            F.lit(status).alias("status"),
+            lo.cast("long").alias("lo"),
+            "step",
+        )
+
+    def plan(self, connector: str, table: str, points: DataFrame) -> None:
+        """Record many runs as planned; `points` has the number, last id and step of each (batch, last_id, step)."""
+        self.ledger.append(self._runs(connector, table, points, "planned", F.lit(None)))
+
+    def stage(self, connector: str, table: str, points: DataFrame, point: int | None) -> str:
+        """Keep the capture points of many runs ready for `CommitLog.add_step`, which stores each after its run.
+        Their time is that of staging."""
+        # One row for each run, so ordering them all in one task is cheap.
+        lo = F.coalesce(F.lag("last_id").over(Window.orderBy("step")), F.lit(point).cast("long"))
+        return self.ledger.stage(self._runs(connector, table, points, "committed", lo), F.col("step"))
+
 
 def _publish_planned(
     spark: SparkSession, tweets: DataFrame, state: CaptureState, topic_path: str, connector: str, table: str
@@ -130,7 +153,7 @@ def catch_up(
 
     The rounds are planned and their records prepared in one distributed pass (each row's round follows
     from its rank above the point). They are then published one after the other, each with its capture point
-    stored before the next, which takes two small files a round and no Spark job. Returns (id, round) of the
+    stored before the next, which takes two calls to the storage a round and no Spark job. Returns (id, round) of the
     published rows, where runs left over from an earlier start count as rounds.
     """
     latest = state.latest(connector, table)
@@ -144,23 +167,15 @@ def catch_up(
         if rows.isEmpty():
             break
         rounds = CP.catch_up_rounds(rows.select("id"), round_size).checkpoint()
-        state.ledger.append(
-            CP.round_points(rounds).select(
-                F.lit(connector).alias("connector"),
-                F.lit(table).alias("table_name"),
-                "last_id",
-                F.current_timestamp().alias("committed_at"),
-                (F.col("round") + done).alias("run"),
-                F.lit("planned").alias("status"),
-                F.lit(None).cast("long").alias("lo"),
-            )
-        )
-        records = CP.capture_records(rows, CP.topic_name(table)).join(rounds, "id")
-        prepared = topic.prepare(records, F.col("round") + done)
-        for run, last_id in state.planned(connector, table).orderBy("run").toLocalIterator():
-            topic.commit(prepared, run, writer)
-            state.record(connector, table, run, "committed", point, last_id)
-            point = last_id
+        points = CP.round_points(rounds).select((F.col("round") + done).alias("batch"), "last_id").checkpoint()
+        points = points.withColumn("step", F.col("batch") - (done + 1))
+        state.plan(connector, table, points)
+        batches = rounds.select("id", (F.col("round") + done).alias("batch"))
+        prepared = topic.prepare(CP.capture_records(rows, CP.topic_name(table)).join(batches, "id"), points, writer)
+        committed = state.stage(connector, table, points, point)
+        for step in range(points.count()):
+            topic.commit_step(prepared, step)
+            state.ledger.add_step(committed, step)
     published = topic.read(PUBLISHED, writer=writer, numbered=True)
     return published.where(F.col("batch") >= first_run).select(
         "id", (F.col("batch") - first_run + 1).cast("long").alias("round")

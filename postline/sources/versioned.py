@@ -80,6 +80,7 @@ class _SmallFiles:
         self._filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._shown = self._filter("[^._]*")
         self._storage = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._moved = None, None
 
     def entries(self, folder: str, pattern: str | None = None):
         """What `folder` holds under names like `pattern` (by default what isn't hidden). The storage filters, as
@@ -104,6 +105,18 @@ class _SmallFiles:
         if not self._storage.rename(hidden, self._path(f"{folder}/{name}")):
             raise OSError(f"could not add {name} to {folder}")
 
+    def make(self, folder: str) -> None:
+        if not self._storage.mkdirs(self._path(folder)):
+            raise OSError(f"could not make {folder}")
+
+    def move(self, old: str, new: str) -> None:
+        """Rename a folder. One that is moved again and again is looked up once, as each call takes its time."""
+        name, path = self._moved
+        target = self._path(new)
+        if not self._storage.rename(path if name == old else self._path(old), target):
+            raise OSError(f"could not move {old} to {new}")
+        self._moved = new, target
+
 
 class CommitLog:
     """A log of small rows. Reading it and adding to it cost the same however long it has grown.
@@ -111,6 +124,10 @@ class CommitLog:
     Its files lie in numbered parts. Once a part holds `PART_FILES` files, the next one is opened with a file that
     repeats everything before it. Readers take the last two parts, so they also see what a slower writer still adds
     to the older one; a row may therefore come more than once. Files are seen whole or not at all.
+
+    Rows known beforehand can be staged together and then added one after the other, each by renaming an empty folder
+    whose name counts them. No storage has a cheaper change that lasts, so many thousands of steps can be logged, each
+    as soon as it is taken.
     """
 
     PART_FILES = 50
@@ -150,9 +167,38 @@ class CommitLog:
         """Add one row without a Spark job."""
         self._files.put(self._open_part(), self.schema, [values])
 
+    def stage(self, rows: DataFrame, step: Column) -> str:
+        """Keep `rows` ready to be added by `add_step`. `step` numbers them from 0 without gaps. Returns the folder
+        they wait in."""
+        staged = f"{self._open_part()}/steps-{uuid.uuid4().hex}"
+        self._files.make(f"{staged}/added/0")
+        rows.select(*self.schema.fieldNames(), step.cast("long").alias("_step")).write.parquet(f"{staged}/rows")
+        return staged
+
+    def add_step(self, staged: str, step: int) -> None:
+        """Add the staged row of `step`, which follows the one added last."""
+        self._files.move(f"{staged}/added/{step}", f"{staged}/added/{step + 1}")
+
+    def _steps(self, staged: str) -> int:
+        """How many staged rows are added."""
+        for _ in range(100):
+            # A listing taken while the folder is renamed can miss it, so an empty one is taken again.
+            if added := self._files.entries(f"{staged}/added"):
+                return max(int(entry.getPath().getName()) for entry in added)
+        return 0
+
     def read(self) -> DataFrame:
         parts = [self._part(number) for number, _ in self._parts(2)]
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_frame(self.spark, self.schema)
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        for part in parts:
+            for entry in self._files.entries(part, "steps-*"):
+                staged = f"{part}/{entry.getPath().getName()}"
+                if steps := self._steps(staged):
+                    waiting = self.spark.read.schema(StructType([*self.schema.fields, StructField("_step", LongType())]))
+                    rows = rows.unionByName(waiting.parquet(f"{staged}/rows").where(F.col("_step") < steps).drop("_step"))
+        return rows
 
 
 class _CommittedTable:
@@ -299,16 +345,25 @@ class BatchAppendTable(_CommittedTable):
         call is a new batch. `note` is an aggregate of the stored rows (a long) to keep with the commit."""
         self._write(df, batch, writer, None, note)
 
-    def prepare(self, df: DataFrame, batch: Column) -> str:
-        """Store the rows of many batches in one pass; `commit` then adds them to the table batch by batch.
-        Returns the name to commit them by."""
+    def prepare(self, df: DataFrame, batches: DataFrame, writer: str = JOB) -> str:
+        """Store the rows of many batches in one pass; `commit_step` then adds them to the table batch by batch.
+        Each row has the number of its batch as `batch`.
+        `batches` has the number of each as `batch` and its place in the order, from 0, as `step`. Returns the name
+        to commit them by."""
         name = f"w{uuid.uuid4().hex}"
-        rows = df.withColumn("write", F.concat_ws("-", F.lit(name), batch))
-        rows.repartition("write").write.mode("append").partitionBy("write").parquet(self.path)
-        return name
-
-    def commit(self, name: str, batch: int, writer: str = JOB) -> None:
-        self.commits.append_row(writer, batch, f"{name}-{batch}", None, None)
+        df.withColumnRenamed("batch", "_batch").write.parquet(f"{self.path}/write={name}")
+        commits = batches.select(
+            F.lit(writer).alias("writer"),
+            "batch",
+            F.concat_ws("-", F.lit(name), "batch").alias("write"),
+            F.lit(None).cast("long").alias("version"),
+            F.lit(None).cast("long").alias("noted"),
+            "step",
+        )
+        return self.commits.stage(commits, F.col("step"))
+
+    def commit_step(self, prepared: str, step: int) -> None:
+        self.commits.add_step(prepared, step)
 
     def noted(self) -> int | None:
         """The greatest value noted with any commit."""
@@ -324,17 +379,24 @@ class BatchAppendTable(_CommittedTable):
             commits = commits.where(F.col("writer") == writer)
         if batch is not None:
             commits = commits.where(F.col("batch") == batch)
-        commits = commits.groupBy("writer", "batch").agg(F.min("write").alias("write"))
+        commits = commits.groupBy("writer", "batch").agg(F.min("write").alias("_commit"))
         try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            rows = reader.parquet(self.path)
+            if schema is None:
+                found = self.spark.read.parquet(self.path).schema
+                schema = StructType([f for f in found.fields if f.name not in ("write", "_batch")])
+            # Only batches that were prepared together carry their number.
+            rows = self.spark.read.schema(StructType([*schema.fields, StructField("_batch", LongType())])).parquet(self.path)
         except AnalysisException:
             if schema is None:
                 raise
-            rows = empty_frame(self.spark, schema).withColumn("write", F.lit(""))
+            rows = empty_frame(self.spark, StructType([*schema.fields, StructField("_batch", LongType())]))
+            rows = rows.withColumn("write", F.lit(""))
+        # The folder is compared by itself too, so that Spark reads none but those of the commits.
+        commits = commits.select("batch", "_commit", F.substring_index("_commit", "-", 1).alias("write"))
+        rows = rows.withColumn("_commit", F.concat_ws("-", "write", "_batch")).drop("_batch")
         if numbered:
-            return rows.join(commits.select("write", "batch"), "write").drop("write")
-        return rows.join(commits, "write", "left_semi").drop("write")
+            return rows.join(commits, ["write", "_commit"]).drop("write", "_commit")
+        return rows.join(commits, ["write", "_commit"], "left_semi").drop("write", "_commit")
 
     def batches(self) -> list[int]:
         """Numbers of the committed batches."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -80,3 +81,16 @@ def test_bucket_without_rows_left(spark, scratch):
     table.upsert(spark.createDataFrame([], ROW), _replace)
     table.upsert(spark.createDataFrame([(1, "b")], ROW), _replace)
     assert [tuple(r) for r in table.read().collect()] == [(1, "b")]
+
+
+def test_staged_rows_are_added_one_by_one(spark, scratch):
+    log = CommitLog(spark, f"{scratch}/log", ROW)
+    rows = spark.range(4).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in ROW.fields], "id")
+    staged = log.stage(rows, F.col("id"))
+    files = sum(len(names) for _, _, names in os.walk(scratch))
+    for step in range(3):
+        assert sorted(r.key for r in log.read().collect()) == list(range(step))
+        log.add_step(staged, step)
+    assert sorted(r.key for r in CommitLog(spark, f"{scratch}/log", ROW).read().collect()) == [0, 1, 2]
+    # However many steps, the log gets no more files.
+    assert sum(len(names) for _, _, names in os.walk(scratch)) == files
