@@ -3,16 +3,14 @@ changelog, the running total of distinct posts and hourly counts.
 
 Each post counts once, however often it was delivered. Where its copies differ, the record with the greatest
 (timestamp, partition, offset) stands: when a later copy changes a post that was counted before, the old count is
-taken back and the new one added. State holds one row per distinct post (use the RocksDB state store provider for
+taken back and the new one added. State holds the copies of each post (use the RocksDB state store provider for
 large topics). No watermark is set: every record counts whenever it arrives, so late records are never dropped.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,34 +36,30 @@ HOURLY = StructType(
 )
 
 
-POSITION = ["_timestamp", "partition", "offset"]
-CHANGES = "id long, language string, datetime string, change long"
-
-
-def _changes(key: tuple, frames: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What a trigger's copies of one post change: -1 for the record that stood, 1 for the one that stands now."""
-    old = state.get if state.exists else None
-    new = old
-    for frame in frames:
-        for row in zip(*(frame[c] for c in [*POSITION, "language", "datetime"])):
-            if new is None or row[:3] > tuple(new[:3]):
-                new = tuple(row)
-    if new is old:
-        return
-    state.update((*map(int, new[:3]), *new[3:]))
-    if old is None or tuple(old[3:]) != tuple(new[3:]):
-        rows = [(key[0], *old[3:], -1)] if old is not None else []
-        yield pd.DataFrame([*rows, (key[0], *new[3:], 1)], columns=["id", "language", "datetime", "change"])
-
-
 def standing_posts(decoded: DataFrame) -> DataFrame:
     """Changes to the posts that stand (id, language, datetime, change): the sum of `change` over any grouping of
-    all rows so far is its number of distinct posts, each as its latest copy has it."""
-    copies = decoded.where(F.col("status").isNull()).select(
-        "id", F.unix_micros("timestamp").alias("_timestamp"), "partition", "offset", "language", "datetime"
+    all rows so far is its number of distinct posts, each as its latest copy has it.
+
+    State holds the copies of each post, with the time of the trigger that brought them. A post's row before a
+    trigger is therefore known after it, and is taken back if another one stands now.
+    """
+    # The same for all rows of a trigger, also when it is run again.
+    trigger = F.current_timestamp().alias("trigger")
+    fields = F.struct("language", "datetime").alias("fields")
+    copies = decoded.where(F.col("status").isNull()).select("id", "timestamp", "partition", "offset", fields, trigger)
+    copy = F.struct("timestamp", "partition", "offset", "fields", "trigger")
+    grouped = copies.groupBy("id").agg(F.collect_list(copy).alias("copies")).select("*", trigger)
+    latest = grouped.select(
+        "id",
+        F.array_max(F.filter("copies", lambda c: c["trigger"] != F.col("trigger")))["fields"].alias("old"),
+        F.array_max("copies")["fields"].alias("new"),
+    )
+    changes = F.array(
+        F.struct(F.col("old").alias("fields"), F.lit(-1).cast("long").alias("change")),
+        F.struct(F.col("new").alias("fields"), F.lit(1).cast("long").alias("change")),
     )
-    state = "timestamp long, partition long, offset long, language string, datetime string"
-    return copies.groupBy("id").applyInPandasWithState(_changes, CHANGES, state, "update", "NoTimeout")
+    changed = latest.where(~F.col("old").eqNullSafe(F.col("new"))).select("id", F.inline(changes))
+    return changed.where("fields is not null").select("id", "fields.language", "fields.datetime", "change")
 
 
 def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from postline.operators.upsert import upsert_latest
 from postline.plans.ingest import IngestPaths
 from postline.schemas import CSV_RECORDS, FEED_MESSAGES, TOPIC_RECORD, TWEETS
 from postline.sources.posts_table import PostsTable
-from postline.sources.tables import read_folder_stream, read_table
+from postline.sources.tables import read_folder_stream, read_table, read_table_stream
 from postline.sources.versioned import BatchAppendTable, VersionedTable
 from postline.streaming import counts as SC
 from postline.streaming import ingest as SI
@@ -233,3 +233,9 @@ def test_feed_stream_drops_copies_from_later_triggers(spark, scratch):
         (1, "a", "en", "Unknown"), (2, "b", "Unknown", "Unknown"), (3, "c", "Unknown", "web")
     ]
     assert BatchAppendTable(spark, paths.quarantine).read().count() == 1
+
+
+def test_posts_are_counted_without_a_python_call_for_each(spark, data_dir):
+    records = read_table_stream(spark, f"{data_dir}/sf0.001", "tweet_log", TOPIC_RECORD)
+    plan = SC.standing_posts(TL.decode_tweet_log(records))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "PandasWithState" not in plan
