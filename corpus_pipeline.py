@@ -23,9 +23,6 @@ from postline.llm.queries import packed
 from postline.llm.substring_dedup import remove_repeated_passages
 from postline.llm.toxicity import toxicity_score, train_toxicity
 
-# Close to the corpus' own shares, so that few clean documents are given up for the mix.
-MIX_POWER = 0.97
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     small_batches(spark)
@@ -47,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     margins = {"source": F.col("source"), "lang": F.col("lang"), "form": text_form(F.col("text"))}
-    return mixed(docs, margins, MIX_POWER).where("sampled").select(docs.columns)
+    return mixed(docs, margins).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

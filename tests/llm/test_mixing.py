@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postline.llm.mixing import mixed, raked, text_form
 
 
@@ -81,3 +82,13 @@ def test_documents_without_words_stay(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mixed(empty, dimensions()).collect() == []
+
+
+def test_pipeline_moves_sources_towards_equal_shares(spark):
+    # Made-up documents: nine of ten come from one source.
+    given = [(i, "ten words " * 5, "small" if i % 10 == 0 else "large", "en") for i in range(1000)]
+    docs = spark.createDataFrame(given, "doc_id long, text string, source string, lang string")
+    kept = {r.source: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()}
+    assert kept["small"] >= 95
+    # The targets are 12 and 88 percent; with one percent of slack about 787 of the 900 stay.
+    assert 740 < kept["large"] < 830
