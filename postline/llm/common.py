@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
     """Hand rows to Python in batches of about `size` bytes at most, however long the texts are.
 
     Executors that run many jobs keep the memory of their largest batches. The setting stays for the
