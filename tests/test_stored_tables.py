@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from postline.sources.versioned import CommitLog, KeyedTable
+from postline.schemas import TWEETS
+from postline.sources.posts_table import PostsTable
+from postline.sources.versioned import COMMITS, CommitLog, KeyedTable
 
 ROW = StructType([StructField("key", LongType()), StructField("value", StringType())])
 
@@ -94,3 +96,36 @@ def test_staged_rows_are_added_one_by_one(spark, scratch):
     assert sorted(r.key for r in CommitLog(spark, f"{scratch}/log", ROW).read().collect()) == [0, 1, 2]
     # However many steps, the log gets no more files.
     assert sum(len(names) for _, _, names in os.walk(scratch)) == files
+
+
+def test_open_tables_are_looked_up_without_spark_jobs(spark, scratch):
+    posts = PostsTable(spark, f"{scratch}/posts")
+    other = PostsTable(spark, f"{scratch}/posts")
+    # Posts made up for the test.
+    rows = [spark.createDataFrame([(i, "t", "en", "web", "")], TWEETS) for i in (3, 8)]
+    posts.append(rows[0], 0, "a")
+    other.append(rows[1], 0, "b")
+    posts.append(rows[1].limit(0), 1, "a")
+    spark.sparkContext.setJobGroup("lookups", "next id and committed batches")
+    try:
+        assert (posts.next_id(), other.next_id()) == (9, 9)
+        assert posts.batches.committed(0, "b") and posts.batches.committed(1, "a")
+        assert not other.batches.committed(1, "b")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lookups")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+
+
+def test_fetched_log_equals_the_read_one(spark, scratch):
+    log = CommitLog(spark, f"{scratch}/log", COMMITS)
+    assert log.fetch().num_rows == 0
+    for i in range(CommitLog.PART_FILES + 2):
+        # Others add every third row.
+        (log if i % 3 else CommitLog(spark, f"{scratch}/log", COMMITS)).append_row("w", i, f"f{i}", None, i)
+        if i % 20 == 0:
+            assert set(log.fetch()["batch"].to_pylist()) == set(range(i + 1))
+    assert set(log.fetch()["batch"].to_pylist()) == {r["batch"] for r in log.read().collect()}
+    steps = spark.createDataFrame([("w", 100 + i, "s", None, None) for i in range(2)], COMMITS)
+    staged = log.stage(steps, F.col("batch") - 100)
+    log.add_step(staged, 0)
+    assert max(log.fetch()["batch"].to_pylist()) == 100
