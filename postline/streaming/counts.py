@@ -22,6 +22,7 @@ from postline.operators.changelog import count_topic_records
 from postline.operators.posts import LEADERBOARD_THRESHOLD
 from postline.operators.ranking import range_bucket, rank_within
 from postline.operators.topic_log import decode_tweet_log
+from postline.session import default_parallelism
 from postline.sources.versioned import BatchAppendTable, VersionedTable
 from postline.streaming.common import AVAILABLE_NOW, each_batch, quarantine
 
@@ -59,7 +60,10 @@ def standing_posts(decoded: DataFrame) -> DataFrame:
         F.struct(F.col("new").alias("fields"), F.lit(1).cast("long").alias("change")),
     )
     changed = latest.where(~F.col("old").eqNullSafe(F.col("new"))).select("id", F.inline(changes))
-    return changed.where("fields is not null").select("id", "fields.language", "fields.datetime", "change")
+    changed = changed.where("fields is not null").select("id", "fields.language", "fields.datetime", "change")
+    # Moves nothing. But Spark would take the rows as dealt by id, and then not find a kept batch again when it is joined
+    # with itself: all state would be computed again for each side.
+    return changed.coalesce(max(2, default_parallelism(decoded.sparkSession)))
 
 
 def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from postline.sources.versioned import BatchAppendTable, VersionedTable
 from postline.streaming import counts as SC
 from postline.streaming import ingest as SI
 from postline.streaming import word_counts as SW
-from postline.streaming.common import wait_all
+from postline.streaming.common import AVAILABLE_NOW, each_batch, wait_all
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -239,3 +239,19 @@ def test_posts_are_counted_without_a_python_call_for_each(spark, data_dir):
     records = read_table_stream(spark, f"{data_dir}/sf0.001", "tweet_log", TOPIC_RECORD)
     plan = SC.standing_posts(TL.decode_tweet_log(records))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "PandasWithState" not in plan
+
+
+def test_changes_joined_with_themselves_are_computed_once(spark, scratch):
+    _land(spark, f"{scratch}/in", "b0", BATCH_0 + BATCH_1)
+    plans = []
+
+    def handle(batch, epoch, writer):
+        sizes = batch.groupBy("language").agg(F.sum("change").alias("size"))
+        joined = batch.join(sizes, "language")
+        plans.append(joined._jdf.queryExecution().withCachedData().toString())
+        assert joined.count() == len(BATCH_0 + BATCH_1)
+
+    changes = SC.standing_posts(TL.decode_tweet_log(_stream(spark, f"{scratch}/in")))
+    query = changes.writeStream.outputMode("update").foreachBatch(each_batch(handle))
+    wait_all([query.option("checkpointLocation", f"{scratch}/ck").trigger(**AVAILABLE_NOW).start()])
+    assert plans and all(plan.count("InMemoryRelation") == 2 for plan in plans)
