@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +12,30 @@ from pyspark.sql import functions as F
 from postline.session import fresh_dir, shared_dir
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each action inside as soon as it ends.
+
+    Spark otherwise keeps them until the JVM collects its garbage, so the disk fills with those of every step and round
+    that is already stored.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet under the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks that were running on it.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_released(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -33,7 +53,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint()
+    with shuffles_released(spark):
+        # Planned anew, so that a plan which `df` keeps is not left without its files.
+        return df.select("*").checkpoint()
 
 
 def fold(doc_id: Column, folds: int) -> Column:

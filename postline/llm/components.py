@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.llm.common import checkpointed
+from postline.llm.common import checkpointed, shuffles_released
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         edges = checkpointed(_star(_star(edges, large=True), large=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        with shuffles_released(edges.sparkSession):
+            now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
