@@ -3,8 +3,8 @@ changelog, the running total of distinct posts and hourly counts.
 
 Each post counts once, however often it was delivered. Where its copies differ, the record with the greatest
 (timestamp, partition, offset) stands: when a later copy changes a post that was counted before, the old count is
-taken back and the new one added. State holds the copies of each post (use the RocksDB state store provider for
-large topics). No watermark is set: every record counts whenever it arrives, so late records are never dropped.
+taken back and the new one added. State holds the copies of each post, in RocksDB unless the session names another
+store. No watermark is set: every record counts whenever it arrives, so late records are never dropped.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from postline.operators.ranking import range_bucket, rank_within
 from postline.operators.topic_log import decode_tweet_log
 from postline.session import default_parallelism
 from postline.sources.versioned import BatchAppendTable, VersionedTable
-from postline.streaming.common import AVAILABLE_NOW, each_batch, quarantine
+from postline.streaming.common import AVAILABLE_NOW, each_batch, quarantine, start_with_large_state
 
 COUNTS = StructType([StructField("language", StringType()), StructField("count", LongType())])
 CHANGELOG = StructType([StructField("id", LongType()), *COUNTS.fields])
@@ -103,14 +103,14 @@ def language_counts_stream(
         others = table.read().join(changed, "language", "left_anti")
         table.write(others.unionByName(changed.where(F.col("count") > threshold)), epoch, writer)
 
-    main = (
+    output = (
         standing_posts(decoded)
         .writeStream.outputMode("update")
         .foreachBatch(each_batch(upsert))
         .option("checkpointLocation", f"{checkpoint}/counts")
         .trigger(**trigger)
-        .start()
     )
+    main = start_with_large_state(spark, output)
     return [main, quarantine(bad, quarantine_path, f"{checkpoint}/quarantine", trigger)]
 
 
@@ -173,14 +173,13 @@ def tweet_total_stream(
     decoded = decode_tweet_log(records).where(F.col("status").isNull())
     total = decoded.select("id").dropDuplicates(["id"]).agg(F.count(F.lit(1)).alias("total"))
     table = VersionedTable(spark, total_path, TOTAL)
-    q = (
+    output = (
         total.writeStream.outputMode("complete")
         .foreachBatch(each_batch(table.write))
         .option("checkpointLocation", f"{checkpoint}/total")
         .trigger(**trigger)
-        .start()
     )
-    return [q]
+    return [start_with_large_state(spark, output)]
 
 
 def hourly_language_counts_stream(
@@ -199,15 +198,14 @@ def hourly_language_counts_stream(
         # The time of writing tells which stream wrote last.
         table.write(changed.agg(F.sum("change").alias("count")), epoch, writer, F.max(F.lit(time.time_ns())))
 
-    q = (
+    output = (
         standing_posts(decode_tweet_log(records))
         .writeStream.outputMode("update")
         .foreachBatch(each_batch(append))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(**trigger)
-        .start()
     )
-    return [q]
+    return [start_with_large_state(spark, output)]
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:

@@ -4,6 +4,8 @@ batch jobs however the input is cut into triggers."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from postline.streaming.common import AVAILABLE_NOW, each_batch, wait_all
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2024, 1, 1)
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _land(spark, folder: str, name: str, posts: list[tuple], at: dt.datetime = T0) -> None:
@@ -68,6 +72,37 @@ def test_running_counts_cross_the_threshold_and_resume(spark, scratch):
     assert [tuple(r) for r in VersionedTable(spark, counts, SC.COUNTS).read().collect()] == [("en", 8)]
 
 
+def _stores(checkpoint: str) -> list[str]:
+    """The state store named in each trigger's entry of a checkpoint."""
+    entries = sorted(Path(checkpoint, "offsets").glob("[0-9]*"), key=lambda entry: int(entry.name))
+    return [json.loads(entry.read_text().split("\n")[1])["conf"][PROVIDER].rsplit(".", 1)[1] for entry in entries]
+
+
+def test_language_counts_keep_posts_off_the_heap(spark, scratch):
+    """A stream begun with Spark's default store goes on with it; a new one takes RocksDB."""
+    landing = f"{scratch}/landing"
+
+    def run(name):
+        wait_all(
+            SC.language_counts_stream(spark, _stream(spark, landing), f"{scratch}/{name}", f"{scratch}/{name}-q", f"{scratch}/{name}-ck")
+        )
+
+    _land(spark, landing, "b0", BATCH_0)
+    spark.conf.set(PROVIDER, DEFAULT_STORE)
+    try:
+        run("old")
+    finally:
+        spark.conf.unset(PROVIDER)
+    _land(spark, landing, "b1", [*BATCH_1, (1, "en")])
+    run("old")
+    run("new")
+    assert set(_stores(f"{scratch}/old-ck/counts")) == {"HDFSBackedStateStoreProvider"}
+    assert set(_stores(f"{scratch}/new-ck/counts")) == {"RocksDBStateStoreProvider"}
+    for name in ("old", "new"):
+        assert [tuple(r) for r in VersionedTable(spark, f"{scratch}/{name}", SC.COUNTS).read().collect()] == [("en", 7)]
+    assert spark.conf.get(PROVIDER, None) is None
+
+
 def test_latest_copy_of_a_post_stands_in_all_counts(spark, scratch):
     """Seven posts are first sent with language Unknown and later as en, in one trigger or in several."""
     unknown, known = ([(i, language) for i in range(1, 8)] for language in ("Unknown", "en"))
