@@ -155,14 +155,14 @@ def count_changelog_stream(
         changelog.unpersist()
         counts.write(_added(batch, counts.read(writer)), epoch, writer)
 
-    main = (
+    output = (
         standing_posts(decoded)
         .writeStream.outputMode("update")
         .foreachBatch(each_batch(emit))
         .option("checkpointLocation", f"{checkpoint}/changelog")
         .trigger(**trigger)
-        .start()
     )
+    main = start_with_large_state(spark, output)
     return [main, quarantine(bad, quarantine_path, f"{checkpoint}/quarantine", trigger)]
 
 

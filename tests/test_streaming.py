@@ -103,6 +103,14 @@ def test_language_counts_keep_posts_off_the_heap(spark, scratch):
     assert spark.conf.get(PROVIDER, None) is None
 
 
+def test_count_changelog_keeps_posts_off_the_heap(spark, scratch):
+    _land(spark, f"{scratch}/in", "b0", BATCH_0)
+    paths = [f"{scratch}/{name}" for name in ("log", "n", "q", "ck")]
+    wait_all(SC.count_changelog_stream(spark, _stream(spark, f"{scratch}/in"), *paths, topic_path=f"{scratch}/topic"))
+    assert set(_stores(f"{scratch}/ck/changelog")) == {"RocksDBStateStoreProvider"}
+    assert BatchAppendTable(spark, f"{scratch}/topic").read(SC.COUNT_MESSAGES).count() == len(BATCH_0)
+
+
 def test_latest_copy_of_a_post_stands_in_all_counts(spark, scratch):
     """Seven posts are first sent with language Unknown and later as en, in one trigger or in several."""
     unknown, known = ([(i, language) for i in range(1, 8)] for language in ("Unknown", "en"))
